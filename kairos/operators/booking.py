@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kairos.functions.text import booking_description, booking_title
 from kairos.functions.times import add_minutes
 from kairos.operators.availability import nth_free_start
-from kairos.settings import DEFAULT_GRID, SlotGrid
+from kairos.settings import DEFAULT_GRID, SlotGrid, shared_dir
 
 
 def highest_id(bookings: DataFrame) -> DataFrame:
@@ -67,6 +67,7 @@ def number_consecutively(
         .drop("_mid")
     )
     if materialize:
+        shared_dir(df.sparkSession)
         ranged = ranged.checkpoint(eager=True)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

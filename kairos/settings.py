@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -54,7 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the session's checkpoint folder (``spark.checkpoint.dir`` or the
     one set on the SparkContext).  Jobs keep restart state and cut lineage
-    there, so it must be a folder every executor can reach.
+    there, so it must be a folder every executor can reach.  Only a local
+    session without one gets a fresh folder of its own.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -63,6 +65,11 @@ def shared_dir(spark: SparkSession) -> str:
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return conf
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session may keep its state on local disk.
+        folder = tempfile.mkdtemp(prefix="kairos-state-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return spark.sparkContext.getCheckpointDir() or folder
     raise RuntimeError(
         "no checkpoint folder is set: configure spark.checkpoint.dir "
         "to a folder shared by the whole cluster"
