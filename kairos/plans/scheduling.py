@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kairos.functions.text import clock_label, menu_line
 from kairos.functions.times import parse_day, parse_wallclock
-from kairos.operators.availability import expand_free_slots, nth_free_start
+from kairos.operators.availability import expand_free_slots, free_positions, nth_free_start, slot_start
 from kairos.operators.booking import book_rows, highest_id, highest_id_value, number_consecutively
 from kairos.operators.requests import (
     booking_reason,
@@ -208,3 +208,42 @@ def free_slot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.lit(DEFAULT_GRID.count) - F.col("free_count")).cast("int").alias("blocked_count"),
         first.alias("first_free"),
     )
+
+
+def free_slot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where neighbouring free slots of a request are more than one step apart.
+
+    Computed within each request's row from its free positions, so no window
+    or shuffle is needed: each free slot but the last is paired with the next.
+    """
+    grid = DEFAULT_GRID
+    ev = evaluated_requests(spark, tables_dir).where(search_reason().isNull())
+    pos = free_positions(F.col("busy"), grid)
+    rows = ev.select("request_id", "day", pos.alias("p")).select(
+        "request_id", "day", "p", F.posexplode("p").alias("i", "k")
+    ).where(F.col("i") < F.size("p") - 1)
+    next_k = F.element_at(F.col("p"), F.col("i") + 2)
+    next_start = slot_start(F.col("day"), next_k, grid)
+    gap = ((next_k - F.col("k")) * grid.step_minutes).cast("long")
+    return rows.select(
+        "request_id",
+        (F.col("i") + 1).cast("int").alias("slot_index"),
+        next_start.alias("next_start"),
+        gap.alias("gap_minutes"),
+        (gap > grid.length_minutes).alias("is_gap"),
+    )
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusable rows of every raw table counted by reason."""
+    cal = load_calendar_entries(read_raw(spark, tables_dir, "calendar_entries")).select(
+        F.lit("calendar_entries").alias("source"), "reason")
+    book = load_bookings(read_raw(spark, tables_dir, "bookings")).select(
+        F.lit("bookings").alias("source"), "reason")
+    req = request_rejects(spark, tables_dir).select(F.lit("meeting_requests").alias("source"), "reason")
+    return (
+        cal.unionByName(book).unionByName(req)
+        .where(F.col("reason").isNotNull())
+        .groupBy("source", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
