@@ -8,6 +8,7 @@ inspected or tested without side effects.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,19 @@ from kairos.settings import DEFAULT_GRID, SlotGrid
 from kairos.sources.loaders import load_bookings, load_calendar_entries
 from kairos.sources.raw import read_raw
 
+Source = Mapping[str, DataFrame]
+
+
+def raw_table(spark: SparkSession, tables_dir: str, table: str, source: Source | None = None) -> DataFrame:
+    """A raw table from the folder, or its replacement from ``source``.
+
+    Replacements let the same job run over altered or restricted inputs,
+    as the leak audit and the purpose-limited views do.
+    """
+    if source is not None and table in source:
+        return source[table]
+    return read_raw(spark, tables_dir, table)
+
 
 @dataclass(frozen=True)
 class SearchOptions:
@@ -49,12 +63,12 @@ DEFAULT_OPTIONS = SearchOptions()
 STRICT_OPTIONS = SearchOptions(check_last_slot=True, include_overnight=True)
 
 
-def calendar_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+def calendar_times(spark: SparkSession, tables_dir: str, source: Source | None = None) -> DataFrame:
     """Calendar entries reduced to what scheduling reads: owner and parsed times.
 
     Titles and descriptions are never selected, so the scan reads neither.
     """
-    raw = read_raw(spark, tables_dir, "calendar_entries")
+    raw = raw_table(spark, tables_dir, "calendar_entries", source)
     return raw.select(
         "user_name",
         parse_wallclock("start_time").alias("start_ts"),
@@ -62,13 +76,13 @@ def calendar_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def bookings_as_busy(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bookings_as_busy(spark: SparkSession, tables_dir: str, source: Source | None = None) -> DataFrame:
     """Earlier bookings as busy time of both players (readable times only).
 
     Exact repeats block the same slots, so they are not removed here; the
     mask OR makes them count once.
     """
-    b = load_bookings(read_raw(spark, tables_dir, "bookings")).where(F.col("reason").isNull())
+    b = load_bookings(raw_table(spark, tables_dir, "bookings", source)).where(F.col("reason").isNull())
     return b.select(
         F.explode(F.array_distinct(F.array("player1", "player2"))).alias("user_name"),
         "start_ts",
@@ -76,22 +90,24 @@ def bookings_as_busy(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).where(F.col("user_name").isNotNull())
 
 
-def busy_source(spark: SparkSession, tables_dir: str, options: SearchOptions) -> DataFrame:
-    cal = calendar_times(spark, tables_dir)
+def busy_source(spark: SparkSession, tables_dir: str, options: SearchOptions,
+                source: Source | None = None) -> DataFrame:
+    """Busy intervals the search honours: calendar entries, and bookings if asked."""
+    cal = calendar_times(spark, tables_dir, source)
     if options.include_bookings:
-        cal = cal.unionByName(bookings_as_busy(spark, tables_dir))
+        cal = cal.unionByName(bookings_as_busy(spark, tables_dir, source))
     return cal
 
 
 def evaluated_requests(
-    spark: SparkSession, tables_dir: str, options: SearchOptions = DEFAULT_OPTIONS
+    spark: SparkSession, tables_dir: str, options: SearchOptions = DEFAULT_OPTIONS, source: Source | None = None
 ) -> DataFrame:
     """Distinct meeting requests with their busy mask, health and free count."""
-    requests = distinct_requests(read_raw(spark, tables_dir, "meeting_requests"))
+    requests = distinct_requests(raw_table(spark, tables_dir, "meeting_requests", source))
     return evaluate_requests(
         requests,
         pair_invitees(requests),
-        busy_source(spark, tables_dir, options),
+        busy_source(spark, tables_dir, options, source),
         options.grid,
         options.include_overnight,
         options.check_last_slot,
@@ -99,23 +115,25 @@ def evaluated_requests(
 
 
 def free_slots_and_rejects(
-    spark: SparkSession, tables_dir: str, options: SearchOptions = DEFAULT_OPTIONS
+    spark: SparkSession, tables_dir: str, options: SearchOptions = DEFAULT_OPTIONS, source: Source | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Free slots of every accepted request, and the rejected requests with a reason."""
-    ev = evaluated_requests(spark, tables_dir, options).withColumn("reason", search_reason())
+    ev = evaluated_requests(spark, tables_dir, options, source).withColumn("reason", search_reason())
     accepted = ev.where(F.col("reason").isNull()).select("request_id", "day", "busy")
     slots = expand_free_slots(accepted, options.grid, options.check_last_slot)
     rejects = ev.where(F.col("reason").isNotNull()).select("request_id", "reason")
     return slots, rejects
 
 
-def free_slots(spark: SparkSession, tables_dir: str, options: SearchOptions = DEFAULT_OPTIONS) -> DataFrame:
+def free_slots(
+    spark: SparkSession, tables_dir: str, options: SearchOptions = DEFAULT_OPTIONS, source: Source | None = None
+) -> DataFrame:
     """For every two-person request, the grid slots on its date when neither
     invitee has a calendar entry, numbered 1, 2, ... in time order.
 
     Columns: ``request_id, slot_index, slot_start, slot_end``.
     """
-    return free_slots_and_rejects(spark, tables_dir, options)[0]
+    return free_slots_and_rejects(spark, tables_dir, options, source)[0]
 
 
 def free_slots_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,16 +151,18 @@ def search_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return free_slots_and_rejects(spark, tables_dir)[1]
 
 
-def request_outcomes(spark: SparkSession, tables_dir: str, options: SearchOptions = DEFAULT_OPTIONS) -> DataFrame:
+def request_outcomes(
+    spark: SparkSession, tables_dir: str, options: SearchOptions = DEFAULT_OPTIONS, source: Source | None = None
+) -> DataFrame:
     """Every distinct request with its booking ``reason`` (null when it can be booked)."""
-    return evaluated_requests(spark, tables_dir, options).withColumn("reason", booking_reason())
+    return evaluated_requests(spark, tables_dir, options, source).withColumn("reason", booking_reason())
 
 
-def request_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def request_rejects(spark: SparkSession, tables_dir: str, source: Source | None = None) -> DataFrame:
     """Every request that cannot be booked, with the first failing check:
     ``bad_date``, ``bad_calendar_row``, ``bad_slot_index`` or ``unknown_player``."""
     return (
-        request_outcomes(spark, tables_dir)
+        request_outcomes(spark, tables_dir, source=source)
         .where(F.col("reason").isNotNull())
         .select("request_id", "reason")
     )
@@ -152,7 +172,11 @@ BOOKING_COLUMNS = ["id", "player1", "player2", "name", "description", "start_tim
 
 
 def book_requested_slots(
-    spark: SparkSession, tables_dir: str, options: SearchOptions = DEFAULT_OPTIONS, materialize: bool = True
+    spark: SparkSession,
+    tables_dir: str,
+    options: SearchOptions = DEFAULT_OPTIONS,
+    materialize: bool = True,
+    source: Source | None = None,
 ) -> DataFrame:
     """New booking rows for every request that passes all checks.
 
@@ -161,11 +185,11 @@ def book_requested_slots(
     none), ``k`` ranks the booked requests by ``request_id`` from 1.
     Columns: ``request_id`` and the seven booking columns.
     """
-    outcomes = request_outcomes(spark, tables_dir, options).where(F.col("reason").isNull())
+    outcomes = request_outcomes(spark, tables_dir, options, source).where(F.col("reason").isNull())
     rows = book_rows(outcomes, options.grid).select(
         "request_id", "player1", "player2", "name", "description", "start_time", "end_time"
     )
-    base = highest_id_value(read_raw(spark, tables_dir, "bookings"))
+    base = highest_id_value(raw_table(spark, tables_dir, "bookings", source))
     numbered = number_consecutively(rows, "request_id", base, materialize=materialize)
     return numbered.select("request_id", *BOOKING_COLUMNS)
 
