@@ -169,6 +169,7 @@ def invitee_status(
     calendar: DataFrame,
     grid: SlotGrid = DEFAULT_GRID,
     include_overnight: bool = False,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Combine every invitee's busy slots and calendar health per request.
 
@@ -181,8 +182,9 @@ def invitee_status(
 
     With ``include_overnight`` entries that began on earlier days also block,
     and an unreadable end on any entry starting on or before the day rejects.
+    ``days`` may pass in :func:`calendar_days` computed once for many batches.
     """
-    days = calendar_days(calendar, grid)
+    days = days if days is not None else calendar_days(calendar, grid)
     masks = day_masks(days)
     flags = person_flags(days)
     joined = invitees.join(masks, ["user_name", "day"], "left").join(flags, ["user_name"], "left")

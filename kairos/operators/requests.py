@@ -72,13 +72,14 @@ def evaluate_requests(
     grid: SlotGrid = DEFAULT_GRID,
     include_overnight: bool = False,
     check_last_slot: bool = False,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Attach ``busy``, ``bad_calendar``, ``all_known`` and ``free_count`` to requests.
 
     ``requests`` has one row per ``request_id`` with ``day``.  Requests without
     invitees are free all day and trivially have all invitees known.
     """
-    status = invitee_status(invitees, calendar, grid, include_overnight)
+    status = invitee_status(invitees, calendar, grid, include_overnight, days)
     out = requests.join(status, ["request_id"], "left")
     return (
         out.withColumn("busy", F.coalesce(F.col("busy"), F.lit(0).cast("long")))
