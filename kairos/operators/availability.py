@@ -44,8 +44,8 @@ def bit(n: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), n.cast("int"))
 
 
-def block_mask(start_us: Column, reach_us: Column, grid: SlotGrid = DEFAULT_GRID) -> Column:
-    """Bits of the grid slots blocked by one entry.
+def blocked_range(start_us: Column, reach_us: Column, grid: SlotGrid = DEFAULT_GRID) -> tuple[Column, Column]:
+    """First and last grid positions blocked by one entry (empty when first > last).
 
     ``start_us`` and ``reach_us`` are the entry's start and ``max(start, end)``
     in microseconds from the day's midnight.  Slot ``k`` starts at
@@ -59,8 +59,17 @@ def block_mask(start_us: Column, reach_us: Column, grid: SlotGrid = DEFAULT_GRID
     length = grid.length_minutes * MICROS_PER_MINUTE
     k_lo = F.greatest(floor_div(start_us - F.lit(first + length), step) + 1, F.lit(0).cast("long"))
     k_hi = F.least(ceil_div(reach_us - F.lit(first), step) - 1, F.lit(grid.last_index).cast("long"))
-    bits = bit(k_hi + 1) - bit(k_lo)
-    return F.when(k_lo <= k_hi, bits).otherwise(F.lit(0).cast("long"))
+    return k_lo, k_hi
+
+
+def range_bits(k_lo: Column, k_hi: Column) -> Column:
+    """Bits ``k_lo..k_hi`` of a long, or 0 when the range is empty."""
+    return F.when(k_lo <= k_hi, bit(k_hi + 1) - bit(k_lo)).otherwise(F.lit(0).cast("long"))
+
+
+def block_mask(start_us: Column, reach_us: Column, grid: SlotGrid = DEFAULT_GRID) -> Column:
+    """Bits of the grid slots blocked by one entry (see :func:`blocked_range`)."""
+    return range_bits(*blocked_range(start_us, reach_us, grid))
 
 
 def entry_spans(calendar: DataFrame) -> DataFrame:
@@ -88,16 +97,24 @@ def calendar_days(calendar: DataFrame, grid: SlotGrid = DEFAULT_GRID) -> DataFra
     that one aggregation of the calendar serves both :func:`day_masks` and
     :func:`person_flags`; the aggregation is partial on the map side, so a
     person with a huge calendar costs one row per day per task.
+
+    The arithmetic is staged over a few projections so that each generated
+    method stays small enough for the JIT compiler.
     """
-    spans = entry_spans(calendar)
-    start_us = micros_of_day(F.col("start_ts"))
-    reach_us = micros_between(F.col("day"), F.greatest(F.col("start_ts"), F.col("end_ts")))
-    mask = F.when(
-        F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull(), block_mask(start_us, reach_us, grid)
-    ).otherwise(F.lit(0).cast("long"))
-    bad_end = F.col("start_ts").isNotNull() & F.col("end_ts").isNull()
+    usable = F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
+    staged = entry_spans(calendar).select(
+        "user_name",
+        "day",
+        usable.alias("_ok"),
+        (F.col("start_ts").isNotNull() & F.col("end_ts").isNull()).alias("bad_end"),
+        micros_of_day(F.col("start_ts")).alias("_a"),
+        micros_between(F.col("day"), F.greatest(F.col("start_ts"), F.col("end_ts"))).alias("_r"),
+    )
+    k_lo, k_hi = blocked_range(F.col("_a"), F.col("_r"), grid)
+    ranged = staged.select("user_name", "day", "_ok", "bad_end", k_lo.alias("_lo"), k_hi.alias("_hi"))
+    mask = F.when(F.col("_ok"), range_bits(F.col("_lo"), F.col("_hi"))).otherwise(F.lit(0).cast("long"))
     return (
-        spans.select("user_name", "day", mask.alias("mask"), bad_end.alias("bad_end"))
+        ranged.select("user_name", "day", mask.alias("mask"), "bad_end")
         .groupBy("user_name", "day")
         .agg(F.bit_or("mask").alias("mask"), F.max("bad_end").alias("bad_end"))
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from kairos.functions.names import canonical_name
 from kairos.functions.text import booking_description, booking_title
 from kairos.functions.times import (
-    MICROS_PER_MINUTE,
     add_minutes,
     epoch_millis,
     floor_div,
@@ -16,7 +15,7 @@ from kairos.functions.times import (
     micros_of_day,
     parse_wallclock,
 )
-from kairos.operators.availability import calendar_days, free_count, free_positions, slot_start
+from kairos.operators.availability import blocked_range, calendar_days, free_count, free_positions, slot_start
 from kairos.operators.intervals import overlap_join
 from kairos.operators.requests import (
     clean_group_requests,
@@ -352,15 +351,17 @@ def slot_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     grid = DEFAULT_GRID
     req = distinct_requests(read_raw(spark, tables_dir, "meeting_requests"))
     be = busy_entries(pair_invitees(req), _calendar(spark, tables_dir)).where(F.col("end_ts").isNotNull())
-    first = grid.first_minute * MICROS_PER_MINUTE
-    step = grid.step_minutes * MICROS_PER_MINUTE
-    length = grid.length_minutes * MICROS_PER_MINUTE
-    a = micros_of_day(F.col("start_ts"))
-    reach = micros_between(F.col("day"), F.greatest("start_ts", "end_ts"))
-    k_lo = F.greatest(floor_div(a - F.lit(first + length), step) + 1, F.lit(0).cast("long"))
-    k_hi = F.least(-floor_div(-(reach - F.lit(first)), step) - 1, F.lit(grid.last_index - 1).cast("long"))
-    ks = F.when(k_lo <= k_hi, F.sequence(k_lo, k_hi)).otherwise(F.array().cast("array<bigint>"))
-    out = be.select("request_id", "day", "entry_id", F.explode(ks).alias("k"))
+    staged = be.select(
+        "request_id", "day", "entry_id",
+        micros_of_day(F.col("start_ts")).alias("_a"),
+        micros_between(F.col("day"), F.greatest("start_ts", "end_ts")).alias("_r"),
+    )
+    k_lo, k_hi = blocked_range(F.col("_a"), F.col("_r"), grid)
+    # The last slot of the day is never blocked.
+    ranged = staged.select("request_id", "day", "entry_id", k_lo.alias("_lo"),
+                           F.least(k_hi, F.lit(grid.last_index - 1).cast("long")).alias("_hi"))
+    ks = F.when(F.col("_lo") <= F.col("_hi"), F.sequence("_lo", "_hi")).otherwise(F.array().cast("array<bigint>"))
+    out = ranged.select("request_id", "day", "entry_id", F.explode(ks).alias("k"))
     return out.select("request_id", slot_start(F.col("day"), F.col("k"), grid).alias("slot_start"), "entry_id")
 
 
