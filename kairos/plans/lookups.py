@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kairos.functions.names import canonical_name
 from kairos.functions.text import booking_description, booking_title
 from kairos.functions.times import (
+    MICROS_PER_MINUTE,
     add_minutes,
     epoch_millis,
     floor_div,
