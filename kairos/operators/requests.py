@@ -98,8 +98,8 @@ def search_reason(day_col: str = "day") -> F.Column:
 
 
 def booking_reason() -> F.Column:
-    """Why a two-person request cannot be booked, checked in the order of the
-    interactive scheduler: date, calendar rows, chosen index, then players."""
+    """Why a two-person request cannot be booked: the first failing check of
+    date, calendar rows, chosen index and players, in that order."""
     index_ok = (
         F.col("slot_index").isNotNull()
         & (F.col("slot_index") >= 1)

@@ -47,7 +47,7 @@ def raw_table(spark: SparkSession, tables_dir: str, table: str, source: Source |
 class SearchOptions:
     """How free time is searched.
 
-    The defaults answer exactly as the interactive scheduler did:
+    The defaults give the standard answer:
     ``check_last_slot`` off (the last slot of the day is always offered),
     ``include_overnight`` off (only entries starting on the day block) and
     ``include_bookings`` off (earlier bookings do not block).

@@ -1,4 +1,4 @@
-"""The interactive scheduler's two steps for one request: list free slots, book one.
+"""One request at a time: list its free slots, or book its chosen slot.
 
 Both answer exactly as the batch jobs do for a table holding that one
 request, because they are the batch jobs run over a one-row request table.

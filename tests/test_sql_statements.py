@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run on DuckDB over the same tables.
+"""Each job against its SQL statement of the same result, run on DuckDB over the same tables.
 
 The SQL beside each job states the result directly (for free slots: every
 grid slot minus the slots some entry blocks, tested slot by slot), so it is
@@ -114,7 +114,7 @@ def test_job_matches_sql(spark, tables, name):
     folder, con = tables
     path = os.path.join(SQL_DIR, f"{name}.sql")
     if not os.path.exists(path):
-        pytest.skip("no reference SQL")
+        pytest.skip("no SQL statement")
     got = JOBS[name](spark, folder).toPandas()
     with open(path) as f:
         want = con.execute(f.read()).df()
