@@ -239,7 +239,8 @@ def free_positions(busy: Column, grid: SlotGrid = DEFAULT_GRID, check_last_slot:
 
 
 def expand_free_slots(
-    accepted: DataFrame, grid: SlotGrid = DEFAULT_GRID, check_last_slot: bool = False
+    accepted: DataFrame, grid: SlotGrid = DEFAULT_GRID, check_last_slot: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per free slot of each accepted request, numbered in time order.
 
@@ -250,6 +251,7 @@ def expand_free_slots(
     exploded = accepted.select(
         "request_id",
         "day",
+        *keep,
         F.posexplode(free_positions(F.col("busy"), grid, check_last_slot)).alias("pos", "k"),
     )
     start = slot_start(F.col("day"), F.col("k"), grid)
@@ -258,6 +260,7 @@ def expand_free_slots(
         (F.col("pos") + 1).cast("int").alias("slot_index"),
         start.alias("slot_start"),
         add_minutes(start, grid.length_minutes).alias("slot_end"),
+        *keep,
     )
 
 

@@ -23,7 +23,17 @@ from kairos.operators.policy import (
     violations,
 )
 from kairos.plans.lookups import DEFAULT_KEYWORD, follow_on_slots
-from kairos.plans.scheduling import BOOKING_COLUMNS, book_requested_slots, free_slots, raw_table, request_rejects
+from kairos.operators.availability import expand_free_slots, testable_bits
+from kairos.operators.requests import search_reason
+from kairos.plans.scheduling import (
+    BOOKING_COLUMNS,
+    DEFAULT_OPTIONS,
+    book_requested_slots,
+    evaluated_requests,
+    free_slots,
+    raw_table,
+    request_rejects,
+)
 from kairos.settings import LABEL_ANY, LABEL_SECRET
 from kairos.sources.raw import read_raw
 from kairos.sources.schemas import RAW_SCHEMAS
@@ -131,10 +141,24 @@ def _sources(spark: SparkSession, tables_dir: str, tables: list[str]) -> dict[st
 
 
 def leak_audit_free_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Free-slot rows that change when only confidential text changes (none expected)."""
+    """Free-slot rows that change when only confidential text changes (none expected).
+
+    A request's free slots are fully determined by its id, day and busy
+    mask, so the two runs are compared on that one row per request; only
+    requests that differ are expanded back into slot rows.  This gives the
+    same rows as comparing the expanded results, with far less to shuffle.
+    """
     original = _sources(spark, tables_dir, ["calendar_entries", "meeting_requests"])
     altered = {t: alter_columns(df, SECRET_TEXT[t]) for t, df in original.items()}
-    return leak_audit(lambda src: free_slots(spark, tables_dir, source=src), original, altered)
+    grid = DEFAULT_OPTIONS.grid
+    testable = F.lit(testable_bits(grid))
+
+    def compact(src: Mapping[str, DataFrame]) -> DataFrame:
+        ev = evaluated_requests(spark, tables_dir, source=src).where(search_reason().isNull())
+        return ev.select("request_id", "day", F.col("busy").bitwiseAND(testable).alias("busy"))
+
+    differing = leak_audit(compact, original, altered)
+    return expand_free_slots(differing, grid, keep=("side",))
 
 
 def leak_audit_follow_on(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -211,14 +211,19 @@ def slot_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def availability_menu(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request's free slots as one menu text, lines in slot order.
 
-    The lines of one request are at most one grid long, so gathering them
-    per request is bounded.
+    Built within each request's row from its free grid positions, so the
+    slots are never exploded and regrouped.
     """
-    labels = slot_labels(spark, tables_dir)
-    lines = F.array_sort(F.collect_list(F.struct("slot_index", "line")))
-    return labels.groupBy("request_id").agg(
-        F.count(F.lit(1)).cast("int").alias("slot_count"),
-        F.array_join(F.transform(lines, lambda x: x["line"]), "\n").alias("menu"),
+    grid = DEFAULT_GRID
+    ev = evaluated_requests(spark, tables_dir).where(search_reason().isNull())
+    positions = free_positions(F.col("busy"), grid)
+    lines = F.transform(
+        positions, lambda k, i: menu_line(i + 1, clock_label(slot_start(F.col("day"), k, grid)))
+    )
+    return ev.select(
+        "request_id",
+        F.size(positions).cast("int").alias("slot_count"),
+        F.array_join(lines, "\n").alias("menu"),
     )
 
 

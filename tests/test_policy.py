@@ -85,3 +85,15 @@ def test_flow_check_verdicts(spark, scratch):
     assert got[("book_requested_slots", "name")] == "not_checked"
     assert got[("follow_on_booking_times", "start_time")] == "leak"
     assert privacy.column_policy(spark, folder).where(F.col("label") == "secret").count() == 7
+
+
+def test_differing_requests_expand_to_slot_rows(spark):
+    import datetime
+
+    from kairos.operators.availability import expand_free_slots
+
+    diff = spark.createDataFrame([(1, datetime.date(2024, 1, 15), (1 << 28) - 2, "original")],
+                                 "request_id long, day date, busy long, side string")
+    rows = expand_free_slots(diff, keep=("side",)).collect()
+    assert [(r.slot_index, r.slot_start.strftime("%H:%M"), r.side) for r in rows] == [
+        (1, "09:00", "original"), (2, "23:00", "original")]
