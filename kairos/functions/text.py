@@ -22,14 +22,17 @@ def clock_label(ts: Column | str) -> Column:
     ts = _col(ts)
     hour = F.hour(ts)
     h12 = F.when(F.pmod(hour, F.lit(12)) == 0, F.lit(12)).otherwise(F.pmod(hour, F.lit(12)))
-    return F.format_string(
-        "%d:%02d %s", h12, F.minute(ts), F.when(hour < 12, F.lit("AM")).otherwise(F.lit("PM"))
+    return F.concat(
+        h12.cast("string"),
+        F.lit(":"),
+        F.lpad(F.minute(ts).cast("string"), 2, "0"),
+        F.when(hour < 12, F.lit(" AM")).otherwise(F.lit(" PM")),
     )
 
 
 def menu_line(index: Column | str, label: Column | str) -> Column:
     """One line of the availability menu, such as ``[3] 12:00 PM``."""
-    return F.format_string("[%d] %s", _col(index), _col(label))
+    return F.concat(F.lit("["), _col(index).cast("string"), F.lit("] "), _col(label))
 
 
 def booking_title(meeting_name: Column | str, player1: Column | str, player2: Column | str,

@@ -231,11 +231,37 @@ def free_count(busy: Column, grid: SlotGrid = DEFAULT_GRID, check_last_slot: boo
     return (F.lit(grid.count) - F.bit_count(effective)).cast("int")
 
 
-def free_positions(busy: Column, grid: SlotGrid = DEFAULT_GRID, check_last_slot: bool = False) -> Column:
-    """Array of the zero-based grid positions left free, in time order."""
-    effective = busy.bitwiseAND(F.lit(testable_bits(grid, check_last_slot)))
-    ks = F.sequence(F.lit(0), F.lit(grid.last_index))
-    return F.filter(ks, lambda k: F.call_function("shiftright", effective, k).bitwiseAND(F.lit(1)) == 0)
+def effective_busy(busy: Column, grid: SlotGrid = DEFAULT_GRID, check_last_slot: bool = False) -> Column:
+    """Busy bits the search honours."""
+    return busy.bitwiseAND(F.lit(testable_bits(grid, check_last_slot)))
+
+
+def first_free_position(busy: Column, grid: SlotGrid = DEFAULT_GRID, check_last_slot: bool = False) -> Column:
+    """Zero-based position of the earliest free slot, null when none is free.
+
+    The lowest clear bit of the mask is the lowest set bit of its complement;
+    counting the bits below it gives its position.
+    """
+    eff = effective_busy(busy, grid, check_last_slot)
+    lowest = F.bitwise_not(eff).bitwiseAND(eff + 1)
+    k = F.bit_count(lowest - 1)
+    return F.when(k <= grid.last_index, k)
+
+
+def free_grid_rows(df: DataFrame, busy: str = "busy", grid: SlotGrid = DEFAULT_GRID,
+                   check_last_slot: bool = False) -> DataFrame:
+    """One row per free grid position of each input row, with ``k`` and ``slot_index``.
+
+    ``slot_index`` (from 1) counts the free slots up to and including ``k``,
+    i.e. ``k + 1`` minus the busy bits below ``k``.  Explode, filter and
+    bit counting all run in generated code; no shuffle, no window.
+    """
+    eff = effective_busy(F.col(busy), grid, check_last_slot)
+    rows = df.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(grid.last_index))))
+    below = eff.bitwiseAND(bit(F.col("k")) - 1)
+    return rows.where(F.call_function("shiftright", eff, F.col("k")).bitwiseAND(F.lit(1)) == 0).withColumn(
+        "slot_index", (F.col("k") + 1 - F.bit_count(below)).cast("int")
+    )
 
 
 def expand_free_slots(
@@ -245,29 +271,15 @@ def expand_free_slots(
     """One row per free slot of each accepted request, numbered in time order.
 
     ``accepted`` holds ``request_id, day, busy``.  The expansion is a narrow
-    ``posexplode`` of at most ``grid.count`` positions per request: no shuffle
+    explode of at most ``grid.count`` positions per request: no shuffle
     and no window.
     """
-    exploded = accepted.select(
-        "request_id",
-        "day",
-        *keep,
-        F.posexplode(free_positions(F.col("busy"), grid, check_last_slot)).alias("pos", "k"),
-    )
+    rows = free_grid_rows(accepted.select("request_id", "day", "busy", *keep), "busy", grid, check_last_slot)
     start = slot_start(F.col("day"), F.col("k"), grid)
-    return exploded.select(
+    return rows.select(
         "request_id",
-        (F.col("pos") + 1).cast("int").alias("slot_index"),
+        "slot_index",
         start.alias("slot_start"),
         add_minutes(start, grid.length_minutes).alias("slot_end"),
         *keep,
     )
-
-
-def nth_free_start(
-    day: Column, busy: Column, index: Column, grid: SlotGrid = DEFAULT_GRID, check_last_slot: bool = False
-) -> Column:
-    """Start of the ``index``-th free slot (from 1), null when out of range."""
-    positions = free_positions(busy, grid, check_last_slot)
-    k = F.when((index >= 1) & (index <= F.size(positions)), F.element_at(positions, index))
-    return slot_start(day, k, grid)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kairos.functions.text import booking_description, booking_title
 from kairos.functions.times import add_minutes
-from kairos.operators.availability import nth_free_start
+from kairos.operators.availability import free_grid_rows, slot_start
 from kairos.settings import DEFAULT_GRID, SlotGrid, shared_dir
 
 
@@ -27,11 +27,18 @@ def highest_id_value(bookings: DataFrame) -> Column:
 
 
 def chosen_slot(evaluated: DataFrame, grid: SlotGrid = DEFAULT_GRID) -> DataFrame:
-    """Add ``start_time`` and ``end_time`` of each request's chosen free slot."""
-    start = nth_free_start(F.col("day"), F.col("busy"), F.col("slot_index"), grid)
-    return evaluated.withColumn("start_time", start).withColumn(
+    """Add ``start_time`` and ``end_time`` of each request's chosen free slot.
+
+    Only requests whose ``slot_index`` names a free slot keep a row: the
+    free positions are expanded in place and the chosen one is kept.
+    """
+    free = free_grid_rows(evaluated.withColumnRenamed("slot_index", "_chosen"), "busy", grid)
+    picked = free.where(F.col("slot_index") == F.col("_chosen")).drop("slot_index").withColumnRenamed(
+        "_chosen", "slot_index")
+    start = slot_start(F.col("day"), F.col("k"), grid)
+    return picked.withColumn("start_time", start).withColumn(
         "end_time", add_minutes(F.col("start_time"), grid.length_minutes)
-    )
+    ).drop("k")
 
 
 def titled(requests: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kairos.operators.availability import expand_free_slots, nth_free_start
+from kairos.operators.availability import expand_free_slots, first_free_position, slot_start
 from kairos.operators.requests import clean_group_requests, evaluate_requests, group_invitees, search_reason
 from kairos.plans.scheduling import DEFAULT_OPTIONS, SearchOptions, busy_source
 from kairos.functions.times import add_minutes
@@ -43,7 +43,7 @@ def group_request_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_slots(ev: DataFrame, options: SearchOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Earliest common free slot of each accepted group request."""
     grid = options.grid
-    first = nth_free_start(F.col("day"), F.col("busy"), F.lit(1), grid, options.check_last_slot)
+    first = slot_start(F.col("day"), first_free_position(F.col("busy"), grid, options.check_last_slot), grid)
     return ev.where(F.col("reason").isNull()).select(
         "request_id",
         first.alias("slot_start"),

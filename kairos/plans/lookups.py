@@ -16,7 +16,7 @@ from kairos.functions.times import (
     micros_of_day,
     parse_wallclock,
 )
-from kairos.operators.availability import blocked_range, calendar_days, free_count, free_positions, slot_start
+from kairos.operators.availability import blocked_range, calendar_days, first_free_position, free_count, slot_start
 from kairos.operators.intervals import overlap_join
 from kairos.operators.requests import (
     clean_group_requests,
@@ -373,7 +373,7 @@ def person_day_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
         "user_name", parse_wallclock("start_time").alias("start_ts"), parse_wallclock("end_time").alias("end_ts")
     )
     days = calendar_days(cal, grid).where(F.col("day").isNotNull())
-    first = F.element_at(free_positions(F.col("mask"), grid), 1)
+    first = first_free_position(F.col("mask"), grid)
     return days.select(
         "user_name",
         "day",

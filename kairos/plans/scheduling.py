@@ -8,6 +8,7 @@ inspected or tested without side effects.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -16,7 +17,15 @@ from pyspark.sql import functions as F
 
 from kairos.functions.text import clock_label, menu_line
 from kairos.functions.times import parse_day, parse_wallclock
-from kairos.operators.availability import expand_free_slots, free_positions, nth_free_start, slot_start
+from kairos.operators.availability import (
+    bit,
+    expand_free_slots,
+    first_free_position,
+    free_count,
+    free_grid_rows,
+    slot_start,
+    testable_bits,
+)
 from kairos.operators.booking import book_rows, highest_id, highest_id_value, number_consecutively
 from kairos.operators.requests import (
     booking_reason,
@@ -211,26 +220,31 @@ def slot_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def availability_menu(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request's free slots as one menu text, lines in slot order.
 
-    Built within each request's row from its free grid positions, so the
-    slots are never exploded and regrouped.
+    The menu is assembled on each request's row: one optional line per grid
+    position, present when that slot is free, joined with newlines
+    (``concat_ws`` skips the absent ones).  A slot's clock text is the same
+    on every day, so it is a constant of the plan.  No explode, no grouping.
     """
     grid = DEFAULT_GRID
     ev = evaluated_requests(spark, tables_dir).where(search_reason().isNull())
-    positions = free_positions(F.col("busy"), grid)
-    lines = F.transform(
-        positions, lambda k, i: menu_line(i + 1, clock_label(slot_start(F.col("day"), k, grid)))
-    )
+    eff = F.col("busy").bitwiseAND(F.lit(testable_bits(grid)))
+    lines = []
+    for k in range(grid.count):
+        clock = clock_label(slot_start(F.lit(datetime.date(2000, 1, 1)), F.lit(k), grid))
+        index = F.lit(k + 1) - F.bit_count(eff.bitwiseAND(F.lit((1 << k) - 1)))
+        free = eff.bitwiseAND(F.lit(1 << k)) == 0
+        lines.append(F.when(free, menu_line(index, clock)))
     return ev.select(
         "request_id",
-        F.size(positions).cast("int").alias("slot_count"),
-        F.array_join(lines, "\n").alias("menu"),
+        free_count(F.col("busy"), grid).alias("slot_count"),
+        F.concat_ws("\n", *lines).alias("menu"),
     )
 
 
 def free_slot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accepted request: free and blocked slot counts and the first free start."""
     ev = evaluated_requests(spark, tables_dir).where(search_reason().isNull())
-    first = nth_free_start(F.col("day"), F.col("busy"), F.lit(1), DEFAULT_GRID)
+    first = slot_start(F.col("day"), first_free_position(F.col("busy")), DEFAULT_GRID)
     return ev.select(
         "request_id",
         F.col("free_count").cast("int").alias("free_count"),
@@ -242,22 +256,24 @@ def free_slot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def free_slot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where neighbouring free slots of a request are more than one step apart.
 
-    Computed within each request's row from its free positions, so no window
-    or shuffle is needed: each free slot but the last is paired with the next.
+    Each free slot is paired with the next free position of the same mask:
+    the lowest clear bit above it.  All of it is bit arithmetic on the
+    request's row, with no window or shuffle.
     """
     grid = DEFAULT_GRID
-    ev = evaluated_requests(spark, tables_dir).where(search_reason().isNull())
-    pos = free_positions(F.col("busy"), grid)
-    rows = ev.select("request_id", "day", pos.alias("p")).select(
-        "request_id", "day", "p", F.posexplode("p").alias("i", "k")
-    ).where(F.col("i") < F.size("p") - 1)
-    next_k = F.element_at(F.col("p"), F.col("i") + 2)
-    next_start = slot_start(F.col("day"), next_k, grid)
-    gap = ((next_k - F.col("k")) * grid.step_minutes).cast("long")
-    return rows.select(
+    ev = evaluated_requests(spark, tables_dir).where(search_reason().isNull()).select("request_id", "day", "busy")
+    rows = free_grid_rows(ev, "busy", grid)
+    eff = F.col("busy").bitwiseAND(F.lit(testable_bits(grid)))
+    # Treat the slot itself and everything below it as taken, then find the lowest free bit.
+    above = eff.bitwiseOR(bit(F.col("k") + 1) - 1)
+    lowest = F.bitwise_not(above).bitwiseAND(above + 1)
+    next_k = F.bit_count(lowest - 1)
+    gaps = rows.withColumn("next_k", next_k).where(F.col("next_k") <= grid.last_index)
+    gap = ((F.col("next_k") - F.col("k")) * grid.step_minutes).cast("long")
+    return gaps.select(
         "request_id",
-        (F.col("i") + 1).cast("int").alias("slot_index"),
-        next_start.alias("next_start"),
+        "slot_index",
+        slot_start(F.col("day"), F.col("next_k"), grid).alias("next_start"),
         gap.alias("gap_minutes"),
         (gap > grid.length_minutes).alias("is_gap"),
     )
