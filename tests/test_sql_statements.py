@@ -120,3 +120,21 @@ def test_job_matches_sql(spark, tables, name):
         want = con.execute(f.read()).df()
     assert list(want.columns) == list(got.columns)
     assert _rows(got, list(got.columns)) == _rows(want, list(got.columns))
+
+
+@pytest.mark.parametrize("name", ["free_slots", "entry_time_fields", "slot_labels", "export_bookings_text",
+                                  "book_requested_slots", "day_entries"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir, name):
+    folder = os.path.join(data_dir, "sf0.001")
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
+        want = con.execute(f.read()).df()
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = JOBS[name](spark, folder).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert _rows(got, list(got.columns)) == _rows(want, list(got.columns))
