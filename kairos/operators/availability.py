@@ -190,8 +190,9 @@ def invitee_status(
 ) -> DataFrame:
     """Combine every invitee's busy slots and calendar health per request.
 
-    ``invitees`` holds distinct ``request_id, day, user_name`` rows with a
-    valid day and a non-null name.  Returns one row per request that has
+    ``invitees`` holds ``request_id, day, user_name`` rows with a valid day
+    and a non-null name; repeated rows are harmless, since every aggregate
+    here (OR, max, min) ignores repeats.  Returns one row per request that has
     invitees: ``busy`` (OR of the invitees' masks), ``bad_calendar`` (an
     invitee's calendar has an unreadable start anywhere, or an unreadable end
     on an entry that can reach the day) and ``all_known`` (every invitee owns

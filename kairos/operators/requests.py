@@ -27,10 +27,11 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def pair_invitees(requests: DataFrame) -> DataFrame:
-    """Distinct ``request_id, day, user_name`` of requests with a valid day.
+    """``request_id, day, user_name`` of requests with a valid day.
 
     Invitees are the non-null players, kept exactly as written; a request
-    naming one person twice gives one row.
+    naming one person twice gives one row.  Rows are distinct when the
+    requests are; repeated copies of a request repeat its rows.
     """
     return (
         requests.where(F.col("day").isNotNull())

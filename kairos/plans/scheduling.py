@@ -111,11 +111,18 @@ def busy_source(spark: SparkSession, tables_dir: str, options: SearchOptions,
 def evaluated_requests(
     spark: SparkSession, tables_dir: str, options: SearchOptions = DEFAULT_OPTIONS, source: Source | None = None
 ) -> DataFrame:
-    """Distinct meeting requests with their busy mask, health and free count."""
-    requests = distinct_requests(raw_table(spark, tables_dir, "meeting_requests", source))
+    """Distinct meeting requests with their busy mask, health and free count.
+
+    Only the request rows are de-duplicated.  Invitees are taken from the raw
+    log: a resubmitted copy names the same people on the same day, and every
+    per-request aggregate downstream (OR, max, min) ignores repeats, so the
+    log is shuffled for de-duplication once, not twice.
+    """
+    raw = raw_table(spark, tables_dir, "meeting_requests", source)
+    requests = distinct_requests(raw)
     return evaluate_requests(
         requests,
-        pair_invitees(requests),
+        pair_invitees(raw.withColumn("day", parse_day("meeting_date"))),
         busy_source(spark, tables_dir, options, source),
         options.grid,
         options.include_overnight,

@@ -64,3 +64,21 @@ def test_export_text_times(spark, scratch):
     assert (row.start_time, row.end_time) == ("2024-01-15 09:30:00", "2024-01-15 10:00:00")
     assert dict(stores.export_bookings_text(spark, folder).dtypes)["start_time"] == "string"
     assert stores.export_bookings_text(spark, folder).where(F.col("id") == 1).count() == 1
+
+
+def test_views_and_typed_calendar_load(spark, scratch):
+    # Made-up entries; one has an unreadable start.
+    folder = write_tables(spark, os.path.join(scratch, "t"),
+                          calendar=[entry(1, "alice", "15T10:00", "15T11:00"), entry(2, "bob", "TBD", "15T11:00")])
+    views = stores.register_views(spark, folder)
+    assert spark.table("calendar").count() == 1
+    assert dict(views["calendar"].dtypes)["start_time"] == "timestamp_ntz"
+    assert views["calendar"].schema["name"].metadata["policy"] == "secret"
+    assert spark.sql("SELECT count(*) AS n FROM bookings").first().n == 0
+    rejects = os.path.join(scratch, "rejects")
+    spark.sql("CREATE DATABASE IF NOT EXISTS sched_load LOCATION '" + os.path.join(scratch, "store") + "'")
+    assert stores.load_calendar_into_store(spark, folder, rejects, "sched_load") == 1
+    assert stores.load_calendar_into_store(spark, folder, rejects, "sched_load") == 0
+    assert spark.table("sched_load.calendar").count() == 1
+    assert [(r.source, r.row_id, r.reason) for r in spark.read.parquet(rejects).collect()] == [
+        ("calendar_entries", 2, "bad_start")]
