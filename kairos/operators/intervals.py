@@ -4,8 +4,10 @@ Joining on the owner alone would pair every interval of a busy owner with
 every interval of the other side.  Instead both sides are cut into day
 buckets and joined on ``(owner, day)``; each overlapping pair is kept only in
 the first day both touch, so no pair is emitted twice and no distinct is
-needed.  Buckets are clipped to the days the other side can reach (two
-scalar aggregates), so a far-off end cannot explode a row into years of days.
+needed.  Buckets are clipped to the days the other side can reach (scalar
+subqueries over each side's first and last day, planned with the join rather
+than collected first), so a far-off end cannot explode a row into years of
+days.
 """
 
 from __future__ import annotations
