@@ -1,4 +1,4 @@
-"""One-permutation MinHash sketches of word shingles."""
+"""One-permutation MinHash sketches of word shingles, and exact comparison of shingle sets."""
 
 from __future__ import annotations
 
@@ -63,3 +63,34 @@ def band_keys(bins: np.ndarray) -> np.ndarray:
     for k in range(ROWS):
         out = mix(out * np.uint64(0x9E3779B97F4A7C15) + bins[:, k:BANDS * ROWS:ROWS])
     return out
+
+
+def sketch_texts(texts: pa.Array, words: int) -> dict[str, pa.Array]:
+    """Size, 128-bit digest and band keys of each text's shingle set; a text without words has no bands."""
+    hashes, first = distinct_shingles(texts, words)
+    size = np.diff(first)
+    full = np.flatnonzero(size)
+    digests = np.zeros((2, len(size)), np.uint64)
+    if len(full):
+        begins = first[:-1][full]  # the sets between two of these are empty
+        digests[0, full] = np.add.reduceat(mix(hashes), begins)
+        digests[1, full] = np.add.reduceat(mix(hashes + np.uint64(1)), begins)
+        keys = band_keys(sketch(hashes, np.append(begins, len(hashes)))).view(np.int64).ravel()
+    else:
+        keys = np.zeros(0, np.int64)
+    bands = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *np.where(size > 0, BANDS, 0)]), pa.int32()), pa.array(keys))
+    return {"n_shingles": pa.array(size, pa.int64()), "digest_a": pa.array(digests[0].view(np.int64)),
+            "digest_b": pa.array(digests[1].view(np.int64)), "bands": bands}
+
+
+def alike(left: pa.Array, right: pa.Array, words: int, percent: int) -> np.ndarray:
+    """Whether the shingle sets of each text of ``left`` and its partner in ``right`` share ``percent`` of their union."""
+    sets = [distinct_shingles(texts, words) for texts in (left, right)]
+    hashes = np.concatenate([x for x, _ in sets])
+    sizes = [np.diff(first) for _, first in sets]
+    row = np.concatenate([np.repeat(np.arange(len(left)), n) for n in sizes])
+    order = np.lexsort((hashes, row))
+    hashes, row = hashes[order], row[order]
+    twice = (hashes[1:] == hashes[:-1]) & (row[1:] == row[:-1])
+    both = np.bincount(row[1:][twice], minlength=len(left))
+    return (both > 0) & (100 * both >= percent * (sizes[0] + sizes[1] - both))

@@ -11,12 +11,18 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from kairos.llm.decontaminate import benchmark_hits
 from kairos.llm.language import identify_languages
 from kairos.llm.mixing import mix_sources
+from kairos.llm.near_duplicates import near_duplicates
 from kairos.llm.tables import id_bucket, read_table, scratch_path
 from kairos.llm.token_files import token_index, write_token_files
 from kairos.llm.toxicity import score_toxicity
 from kairos.llm.url_filter import filter_urls
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share four fifths of their word pairs."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), words=2)
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by the URL rules and its aliases' decisions."""
     return filter_urls(read_table(spark, tables_dir, "pages"))
