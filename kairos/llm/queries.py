@@ -12,6 +12,7 @@ from kairos.llm.decontaminate import benchmark_hits
 from kairos.llm.language import identify_languages
 from kairos.llm.mixing import mix_sources
 from kairos.llm.near_duplicates import near_duplicates
+from kairos.llm.order_minhash import edited_fingerprints
 from kairos.llm.tables import id_bucket, read_table, scratch_path
 from kairos.llm.token_files import token_index, write_token_files
 from kairos.llm.toxicity import score_toxicity
@@ -50,6 +51,12 @@ def corpus_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_index(spark, path)
 
 
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare every document's order-sensitive fingerprint with those of an edited text and of its neighbour."""
+    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return edited_fingerprints(read_table(spark, tables_dir, "documents"), blocks)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's toxicity; a fifth of the documents is kept from training."""
     docs = read_table(spark, tables_dir, "documents")
