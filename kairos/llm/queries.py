@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kairos.llm.decontaminate import benchmark_hits
+from kairos.llm.katz import score_texts
 from kairos.llm.language import identify_languages
 from kairos.llm.mixing import mix_sources
 from kairos.llm.near_duplicates import near_duplicates
@@ -57,6 +58,13 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edited_fingerprints(read_table(spark, tables_dir, "documents"), blocks)
 
 
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document under a bigram model; a seventh of the documents is kept from training."""
+    held_out = id_bucket("doc_id", 7) == 2
+    scored = score_texts(read_table(spark, tables_dir, "documents"), ~held_out, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's toxicity; a fifth of the documents is kept from training."""
     docs = read_table(spark, tables_dir, "documents")
