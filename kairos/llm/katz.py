@@ -204,7 +204,7 @@ def _answer_pairs(table: pa.Table, words: Words, parts: int) -> pa.Table:
     kind = np.minimum(count, MOST_DISCOUNTED + 1)
     direct = np.where(count > 0, np.log10(np.maximum(count, 1)), np.log10(chance)) - np.log10(np.maximum(total, 1))
     base = np.log10(total + 1)
-    rows = [(0, "counts", 0, tuple(np.bincount(kind, minlength=MOST_DISCOUNTED + 2).tolist()))]
+    rows = [(0, "counts", 0, tuple(np.bincount(count[count <= MOST_DISCOUNTED + 1], minlength=MOST_DISCOUNTED + 2).tolist()))]
     at = 0
     for source, _, _, v, size, doc, times, _, n in got:
         which = np.repeat(group[at:at + len(v)], size)
