@@ -35,9 +35,9 @@ from kairos.llm.text import blocks, mix, split_words, word_hashes
 # Pairs seen more often than this keep nearly their whole count; the rest of it
 # leaves every context something for words that never followed it.
 MOST_DISCOUNTED, LARGE_DISCOUNT = 5, 0.999
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 # Distinct words that one task holds before it passes their counts on.
-MOST_HELD = 4 << 20
+MOST_HELD = 2 << 20
 HASH = np.uint64((1 << 48) - 1)
 END = np.uint64(0)  # closes each text, and stands before its first word
 MESSAGE = "to long, kind string, source long, payload binary"
@@ -205,8 +205,8 @@ def _answer_pairs(table: pa.Table, words: Words, parts: int) -> pa.Table:
     direct = np.where(count > 0, np.log10(np.maximum(count, 1)), np.log10(chance)) - np.log10(np.maximum(total, 1))
     base = np.log10(total + 1)
     rows = [(0, "counts", 0, tuple(np.bincount(count[count <= MOST_DISCOUNTED + 1], minlength=MOST_DISCOUNTED + 2).tolist()))]
-    at = 0
-    for source, _, _, v, size, doc, times, _, n in got:
+    at, unseen = 0, []
+    for i, (source, _, _, v, size, doc, times, _, n) in enumerate(got):
         which = np.repeat(group[at:at + len(v)], size)
         at += len(v)
         used = np.unique(doc)
@@ -214,11 +214,15 @@ def _answer_pairs(table: pa.Table, words: Words, parts: int) -> pa.Table:
         tallies = [_small(np.bincount(doc, times * x, n)[used]) for x in (total[which] > 0, *(kind[which] == r for r in range(1, MOST_DISCOUNTED + 2)))]
         rows.append((source, "sums", source, (used, *sums, *tallies)))
         new = count[which] == 0
-        if new.any():
-            v, doc, times = before[which[new]], doc[new], times[new]
-            to = mix(v) % np.uint64(parts)
-            for k in np.unique(to):
-                rows.append((int(k), "unseen", source, (_six(v[to == k]), doc[to == k], times[to == k], n)))
+        unseen.append((before[which[new]], np.full(new.sum(), i), doc[new].astype(np.int64), times[new].astype(np.int64)))
+    v, source, doc, times = map(np.concatenate, zip(*unseen))
+    to = mix(v) % np.uint64(parts)
+    order = np.argsort(to, kind="stable")
+    for a, b in zip(cuts := _starts(to[order]), [*cuts[1:], len(to)]):
+        own = order[a:b]
+        # Sources come in ascending order within each message.
+        named, first = np.unique(source[own], return_index=True)
+        rows.append((int(to[own[0]]), "unseen", 0, (_six(v[own]), _small(doc[own]), _small(times[own]), [got[i][0] for i in named], first)))
     used = np.flatnonzero(count)
     order = used[np.lexsort((before[used], mix(before[used]) % np.uint64(parts)))]
     v, kind = before[order], kind[order]
@@ -242,15 +246,19 @@ def _answer_contexts(table: pa.Table, discounts: np.ndarray) -> pa.Table:
     order = np.argsort(context, kind="stable")
     starts = _starts(context[order])
     context, cost = context[order][starts], np.log10(_sums(left[order], starts) / (1 - _sums(taken[order], starts)))
-    rows = [(0, "none", 0, ())]
-    for kind, source, *rest in got:
+    rows, answers = [(0, "none", 0, ())], {}
+    for kind, _, *rest in got:
         if kind == "unseen":
-            v, doc, times, n = rest
+            v, doc, times, sources, first = rest
             v = _eight(v)
             at = np.minimum(np.searchsorted(context, v), max(len(context) - 1, 0))
-            value = np.where(context[at] == v, cost[at], 0.0) if len(context) else np.zeros(len(v))
-            used = np.unique(doc)
-            rows.append((source, "backoff", source, (used, np.bincount(doc, times * value, n)[used])))
+            value = times * np.where(context[at] == v, cost[at], 0.0) if len(context) else np.zeros(len(v))
+            for source, a, b in zip(sources, first, [*first[1:], len(v)]):
+                answers.setdefault(source, []).append((doc[a:b], value[a:b]))
+    for source, parts in answers.items():
+        doc, value = map(np.concatenate, zip(*parts))
+        used, place = np.unique(doc, return_inverse=True)
+        rows.append((source, "backoff", source, (used, np.bincount(place, value))))
     return pa.Table.from_batches([_messages(rows)])
 
 
