@@ -14,7 +14,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     then follows labels one step further (pointer jumping), so distances halve
     and star-shaped graphs end after two or three passes.  Both are joins on
     plain columns, which adaptive execution can split at a vertex with very
-    many edges, and a partial minimum.  Labels are checkpointed after each pass.
+    many edges, and a partial minimum.  Labels are written to a table after each pass.
 
     Edges with a null end are ignored; repeated edges and self-loops are
     harmless.  Returns ``vertex`` and ``component``; no edges give no rows.

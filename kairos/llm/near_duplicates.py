@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from kairos.llm.annotate import annotate
 from kairos.llm.components import connected_components
@@ -28,11 +28,12 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     bits = np.zeros((PARTS, PART_BITS // 8), np.uint8)
     for part, own in slots.agg(F.bitmap_construct_agg(F.col("slot") % PART_BITS)).toLocalIterator():
         bits[part] = np.frombuffer(own, np.uint8)
-    wanted = docs.sparkSession.sparkContext.broadcast(np.unpackbits(bits, bitorder="little").view(bool))
+    wanted = docs.sparkSession.sparkContext.broadcast(bits)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flags = np.unpackbits(wanted.value, bitorder="little").view(bool)
         for batch in batches:
-            yield batch.filter(pa.array(wanted.value[batch.column("slot").to_numpy()])).select(["doc_id", "text"])
+            yield batch.filter(pa.array(flags[batch.column("slot").to_numpy()])).select(["doc_id", "text"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).dropna()
     return rows.withColumn("slot", _slot("doc_id")).mapInArrow(choose, "doc_id long, text string")
@@ -54,27 +55,29 @@ def linked_classes(docs: DataFrame, classes: DataFrame, words: int, percent: int
     """Components over the links between ``classes`` (``doc_id``, ``n_shingles``, ``bands``), as ``vertex`` and ``component``.
 
     In every band bucket all members are compared with one of them, the hub, so
-    pairs grow with the bucket and not with its square.  Buckets whose other
-    members aren't all connected then get another hub, until a round connects
-    nothing new.  Near copies share many buckets, so a link can hardly stay unseen.
+    pairs grow with the bucket and not with its square.  Buckets whose members
+    aren't all connected then get four new hubs, then sixteen and so on, until a
+    round finds no link.  Pairs once compared, or connected, aren't compared again.
     """
-    buckets = classes.select(F.explode("bands").alias("key"), F.col("doc_id").alias("a"), F.col("n_shingles").alias("size_a"))
-    labels = links = None
+    buckets = keep(classes.select(F.explode("bands").alias("key"), F.col("doc_id").alias("a"), F.col("n_shingles").alias("size_a"),
+                                  F.col("doc_id").alias("label")))
+    labels = links = tried = None
     for turn in range(1 << 30):
-        if labels is None:
-            named = buckets.withColumn("label", F.col("a"))
-        else:
-            named = buckets.join(labels.toDF("a", "label"), "a", "left").withColumn("label", F.coalesce("label", "a"))
-        first = F.min(F.struct(F.xxhash64("a", F.lit(turn)), F.col("a").alias("b"), F.col("size_a").alias("size_b"), F.col("label").alias("label_b")))
-        hubs = (named.groupBy("key").agg(first.alias("hub"), F.min("label").alias("least"), F.max("label").alias("most"))
-                .where("least <> most").select("key", "hub.b", "hub.size_b", "hub.label_b"))
-        met = keep(named.join(hubs, "key").where("a <> b"))
-        buckets = met.select("key", "a", "size_a")
+        if labels is not None:
+            buckets = buckets.drop("label").join(labels.toDF("a", "label"), "a", "left").withColumn("label", F.coalesce("label", "a"))
+        open_ = buckets.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most")
+        buckets = keep(buckets.join(open_.select("key"), "key", "left_semi"))
+        drawn = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("a", F.lit(turn)), "a"))
+        hubs = buckets.withColumn("drawn", drawn).where(F.col("drawn") <= 4 ** turn).select(
+            "key", F.col("a").alias("b"), F.col("size_a").alias("size_b"), F.col("label").alias("label_b"))
         fits = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-        pairs = keep(met.where(fits & (F.col("label") != F.col("label_b"))).select("a", "b").distinct())
+        pairs = (buckets.join(hubs, "key").where(fits & (F.col("label") != F.col("label_b")))
+                 .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        pairs = keep(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         found = keep(confirmed_links(docs, pairs, words, percent))
         if turn and found.isEmpty():
             return labels
+        tried = pairs if tried is None else tried.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
         labels = connected_components(links)
 

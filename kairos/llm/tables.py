@@ -22,9 +22,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a checkpoint in the shared folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once, for several uses.
+
+    A written table cuts the lineage and, unlike a checkpoint, also what the
+    optimizer has derived about the columns, which grows with every loop.
+    """
+    return write_table(df, "step")
 
 
 def write_table(df: DataFrame, purpose: str) -> DataFrame:
