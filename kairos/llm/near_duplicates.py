@@ -56,7 +56,7 @@ def linked_classes(docs: DataFrame, classes: DataFrame, words: int, percent: int
 
     In every band bucket all members are compared with one of them, the hub, so
     pairs grow with the bucket and not with its square.  Buckets whose members
-    aren't all connected then get four new hubs, then sixteen and so on, until a
+    aren't all connected then get two new hubs, then four and so on, until a
     round finds no link.  Pairs once compared, or connected, aren't compared again.
     """
     buckets = keep(classes.select(F.explode("bands").alias("key"), F.col("doc_id").alias("a"), F.col("n_shingles").alias("size_a"),
@@ -68,7 +68,7 @@ def linked_classes(docs: DataFrame, classes: DataFrame, words: int, percent: int
         open_ = buckets.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most")
         buckets = keep(buckets.join(open_.select("key"), "key", "left_semi"))
         drawn = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("a", F.lit(turn)), "a"))
-        hubs = buckets.withColumn("drawn", drawn).where(F.col("drawn") <= 4 ** turn).select(
+        hubs = buckets.withColumn("drawn", drawn).where(F.col("drawn") <= 2 ** turn).select(
             "key", F.col("a").alias("b"), F.col("size_a").alias("size_b"), F.col("label").alias("label_b"))
         fits = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
         pairs = (buckets.join(hubs, "key").where(fits & (F.col("label") != F.col("label_b")))

@@ -15,9 +15,11 @@ CANDIDATE = re.compile(r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}", re.A
 WORD = re.compile(r"\w+")
 # Characters searched on either side for neighbouring words, and how many words count.
 REACH, BEFORE, AFTER = 60, 3, 1
-NEIGHBOUR_BUCKETS, PATH_BUCKETS = 32, 8
+PATH_BUCKETS = 8
 # Most labelled findings used for training, and most words of the dictionary taken from around them.
 MOST_FINDINGS, MOST_WORDS = 20_000, 1_000
+# So many of the dictionary's commonest words are looked for before a candidate, each as a feature of its own.
+NEIGHBOURS = 48
 FOUND = "found array<struct<start:int, value:string, near:array<string>>>"
 
 
@@ -58,10 +60,10 @@ def _features(dictionary: list[str]) -> Column:
     pieces = F.filter(F.regexp_extract_all(F.lower(value), F.lit("[a-z]{3,}"), F.lit(0)), lambda x: F.array_contains(words, x))
     covered = F.aggregate(pieces, F.lit(0), lambda total, x: total + F.length(x)) / size
     path = F.when(F.col("path").isNull(), -1).otherwise(F.crc32("path") % PATH_BUCKETS)
-    near = F.transform(F.coalesce("near", F.array().cast("array<string>")), lambda x: F.crc32(x) % NEIGHBOUR_BUCKETS)
+    near = F.coalesce("near", F.array().cast("array<string>"))
     parts = [size, share("[0-9]"), F.least(share("[A-Z]"), share("[a-z]")), share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"), share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
              share("(.)(?=\\1)"), F.size(F.array_distinct(F.split(value, ""))) / size, covered, path,
-             *(F.array_contains(near, F.lit(k).cast("bigint")).cast("double") for k in range(NEIGHBOUR_BUCKETS))]
+             *(F.array_contains(near, "<" + word) for word in dictionary[:NEIGHBOURS])]
     return array_to_vector(F.array(*(p.cast("double") for p in parts)))
 
 
