@@ -63,8 +63,11 @@ def blocked_range(start_us: Column, reach_us: Column, grid: SlotGrid = DEFAULT_G
 
 
 def range_bits(k_lo: Column, k_hi: Column) -> Column:
-    """Bits ``k_lo..k_hi`` of a long, or 0 when the range is empty."""
-    return F.when(k_lo <= k_hi, bit(k_hi + 1) - bit(k_lo)).otherwise(F.lit(0).cast("long"))
+    """Bits ``k_lo..k_hi`` of a long, or 0 when the range is empty.
+
+    The top bit is added last, so that position 62 doesn't overflow.
+    """
+    return F.when(k_lo <= k_hi, bit(k_hi) - bit(k_lo) + bit(k_hi)).otherwise(F.lit(0).cast("long"))
 
 
 def block_mask(start_us: Column, reach_us: Column, grid: SlotGrid = DEFAULT_GRID) -> Column:

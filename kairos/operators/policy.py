@@ -37,13 +37,14 @@ def resolve_labels(columns: DataFrame, labels: DataFrame) -> DataFrame:
     """Label of every column: its own row, else the table default, else ``secret``.
 
     ``labels`` may repeat rows; copies are removed first.  A table-wide default
-    never overrides a column's own label.
+    never overrides a column's own label.  Anything but exactly ``any`` counts
+    as ``secret``, a misspelt or null label included.
     """
     labels = labels.dropDuplicates(["table_name", "column_name", "label"])
     own = labels.where(F.col("column_name").isNotNull()).groupBy("table_name", "column_name").agg(
-        F.max(F.when(F.col("label") == LABEL_SECRET, 1).otherwise(0)).alias("_own"))
+        F.max(F.when(F.col("label") == LABEL_ANY, 0).otherwise(1)).alias("_own"))
     default = labels.where(F.col("column_name").isNull()).groupBy("table_name").agg(
-        F.max(F.when(F.col("label") == LABEL_SECRET, 1).otherwise(0)).alias("_default"))
+        F.max(F.when(F.col("label") == LABEL_ANY, 0).otherwise(1)).alias("_default"))
     out = columns.join(own, ["table_name", "column_name"], "left").join(default, ["table_name"], "left")
     level = F.coalesce("_own", "_default", F.lit(1))
     return out.select(

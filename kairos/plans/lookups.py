@@ -18,13 +18,14 @@ from kairos.functions.times import (
 )
 from kairos.operators.availability import blocked_range, calendar_days, first_free_position, free_count, slot_start
 from kairos.operators.intervals import overlap_join
+from kairos.operators.policy import attach_labels, label_map, resolve_labels, table_columns
 from kairos.operators.requests import (
     clean_group_requests,
     distinct_requests,
     group_invitees,
     pair_invitees,
 )
-from kairos.settings import DEFAULT_GRID, LABEL_SECRET
+from kairos.settings import DEFAULT_GRID, LABEL_ANY, LABEL_SECRET
 from kairos.sources.loaders import (
     load_bookings as parse_bookings,
     load_calendar_entries as parse_calendar_entries,
@@ -43,8 +44,16 @@ def load_calendar_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored booking with parsed times and a reason when unreadable."""
-    return parse_bookings(read_raw(spark, tables_dir, "bookings"))
+    """Every stored booking with parsed times and a reason when unreadable.
+
+    Each column carries its privacy label; parsed times have those of their texts.
+    """
+    raw = read_raw(spark, tables_dir, "bookings")
+    columns = table_columns(spark, {"bookings": raw.columns})
+    labels = label_map(resolve_labels(columns, read_raw(spark, tables_dir, "column_labels")), "bookings")
+    times = {"start_ts": labels["start_time"], "end_ts": labels["end_time"]}
+    worst = LABEL_SECRET if LABEL_SECRET in times.values() else LABEL_ANY
+    return attach_labels(parse_bookings(raw), labels | times | {"reason": worst})
 
 
 def load_meeting_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,9 +121,12 @@ def day_entries(spark: SparkSession, tables_dir: str, day: str | None = None) ->
     """Entries whose readable start falls on ``day`` (the busiest day by default).
 
     Uses a range on the parsed start so entries running past midnight are
-    included and entries that began earlier are not.
+    included and entries that began earlier are not.  A given day is also
+    compared with the raw text, which lets the scan skip other days.
     """
     cal = _calendar(spark, tables_dir)
+    if day is not None:
+        cal = cal.where(F.col("start_time").startswith(day))
     d = F.lit(day).cast("date") if day is not None else busiest_day(cal)
     start = parse_wallclock("start_time")
     midnight = d.cast("timestamp_ntz")
@@ -272,19 +284,21 @@ def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entry_time_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Day text, epoch milliseconds and whole-minute duration of each entry."""
+    """Day text, epoch milliseconds and whole-minute duration of each entry.
+
+    Each output is null only when a time that it is made from can't be read.
+    """
     cal = _calendar(spark, tables_dir)
     s = parse_wallclock("start_time")
     e = parse_wallclock("end_time")
-    ok = s.isNotNull() & e.isNotNull()
     diff = micros_between(F.to_date(s), e) - micros_of_day(s)
     minutes = F.signum(diff).cast("long") * floor_div(F.abs(diff), MICROS_PER_MINUTE)
     return cal.select(
         "id",
-        F.when(ok, F.to_date(s).cast("string")).alias("start_day"),
-        F.when(ok, epoch_millis(s)).alias("start_ms"),
-        F.when(ok, epoch_millis(e)).alias("end_ms"),
-        F.when(ok, minutes).alias("duration_min"),
+        F.to_date(s).cast("string").alias("start_day"),
+        epoch_millis(s).alias("start_ms"),
+        epoch_millis(e).alias("end_ms"),
+        minutes.alias("duration_min"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 from kairos.operators.policy import (
     LEVELS,
     alter_columns,
-    attach_labels,
     branch_label,
     join_labels,
     label_map,
@@ -36,7 +36,7 @@ from kairos.plans.scheduling import (
 )
 from kairos.settings import LABEL_ANY, LABEL_SECRET
 from kairos.sources.raw import read_raw
-from kairos.sources.schemas import RAW_SCHEMAS
+from kairos.sources.store import append_once
 
 LABELLED_TABLES = ["calendar_entries", "meeting_requests", "bookings", "group_requests"]
 
@@ -52,11 +52,6 @@ def table_labels(spark: SparkSession, tables_dir: str, table: str) -> dict[str,
     return label_map(column_policy(spark, tables_dir), table)
 
 
-def labelled_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """A raw table with each column's label in its metadata."""
-    return attach_labels(read_raw(spark, tables_dir, table), table_labels(spark, tables_dir, table))
-
-
 def busy_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Who is busy and when, but not why: calendar entries without secret columns."""
     labels = table_labels(spark, tables_dir, "calendar_entries")
@@ -129,8 +124,20 @@ def guarded_booking_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fitting_rows(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """Booking rows with no violation, ready to append."""
-    return rows.join(found.select("request_id").distinct(), ["request_id"], "left_anti").select(*BOOKING_COLUMNS)
+    """Booking rows with no violation, ready to append, with the request each came from."""
+    fitting = rows.join(found.select("request_id").distinct(), ["request_id"], "left_anti")
+    return fitting.select("request_id", *BOOKING_COLUMNS)
+
+
+def append_guarded(rows: DataFrame, found: DataFrame, store_dir: str) -> int:
+    """Append the fitting ``rows`` to ``store_dir/bookings`` and write violations beside it.
+
+    ``rows`` and ``found`` are those of :func:`guarded_rows`.  Violations hold
+    labels but no values.  A request appended before is skipped, so a rerun adds
+    nothing twice.  Returns the number of bookings appended.
+    """
+    found.write.mode("overwrite").parquet(os.path.join(store_dir, "violations"))
+    return append_once(fitting_rows(rows, found), os.path.join(store_dir, "bookings"), "request_id")
 
 
 SECRET_TEXT = {"calendar_entries": ["name", "description"], "meeting_requests": ["meeting_name", "meeting_description"]}
@@ -145,8 +152,8 @@ def leak_audit_free_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A request's free slots are fully determined by its id, day and busy
     mask, so the two runs are compared on that one row per request; only
-    requests that differ are expanded back into slot rows.  This gives the
-    same rows as comparing the expanded results, with far less to shuffle.
+    requests that differ are expanded back into slot rows, and of those only
+    the rows that the other result lacks are returned.
     """
     original = _sources(spark, tables_dir, ["calendar_entries", "meeting_requests"])
     altered = {t: alter_columns(df, SECRET_TEXT[t]) for t, df in original.items()}
@@ -158,7 +165,9 @@ def leak_audit_free_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
         return ev.select("request_id", "day", F.col("busy").bitwiseAND(testable).alias("busy"))
 
     differing = leak_audit(compact, original, altered)
-    return expand_free_slots(differing, grid, keep=("side",))
+    slots = expand_free_slots(differing, grid, keep=("side",))
+    sides = {side: slots.where(F.col("side") == side).drop("side") for side in ("original", "altered")}
+    return leak_audit(lambda source: source["slots"], {"slots": sides["original"]}, {"slots": sides["altered"]})
 
 
 def leak_audit_follow_on(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -170,8 +170,18 @@ def search_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_outcomes(
     spark: SparkSession, tables_dir: str, options: SearchOptions = DEFAULT_OPTIONS, source: Source | None = None
 ) -> DataFrame:
-    """Every distinct request with its booking ``reason`` (null when it can be booked)."""
-    return evaluated_requests(spark, tables_dir, options, source).withColumn("reason", booking_reason())
+    """Every distinct request with its booking ``reason`` (null when it can be booked).
+
+    Only calendar entries make a player known, also where bookings count as busy time.
+    """
+    found = evaluated_requests(spark, tables_dir, options, source)
+    if options.include_bookings:
+        log = raw_table(spark, tables_dir, "meeting_requests", source).withColumn("day", parse_day("meeting_date"))
+        owners = calendar_times(spark, tables_dir, source).select("user_name").distinct()
+        unknown = pair_invitees(log).join(owners, ["user_name"], "left_anti").select("request_id").distinct()
+        found = found.join(unknown.withColumn("_unknown", F.lit(True)), ["request_id"], "left").withColumn(
+            "all_known", F.col("all_known") & F.col("_unknown").isNull()).drop("_unknown")
+    return found.withColumn("reason", booking_reason())
 
 
 def request_rejects(spark: SparkSession, tables_dir: str, source: Source | None = None) -> DataFrame:

@@ -6,6 +6,8 @@ request, because they are the batch jobs run over a one-row request table.
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,25 +51,33 @@ def earliest_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log.orderBy("submitted_at", "request_id").limit(1)
 
 
-def _request(spark: SparkSession, tables_dir: str, params: dict) -> DataFrame:
-    if params.get("meeting_date") is None and params.get("player1") is None:
-        return earliest_request(spark, tables_dir)
-    return one_request(spark, **params)
+# Stands for arguments that were left out; a null argument is a bad request, not a missing one.
+NOT_GIVEN: Any = object()
+
+
+def _source(spark: SparkSession, tables_dir: str, **given) -> dict[str, DataFrame]:
+    """The request as a table and, for a given one, only the entries of the people it names."""
+    if all(value is NOT_GIVEN for value in given.values()):
+        return {"meeting_requests": earliest_request(spark, tables_dir)}
+    given = {name: None if value is NOT_GIVEN else value for name, value in given.items()}
+    people = [p for p in (given["player1"], given["player2"]) if p is not None]
+    return {"meeting_requests": one_request(spark, **given),
+            "calendar_entries": read_raw(spark, tables_dir, "calendar_entries").where(F.col("user_name").isin(people))}
 
 
 def pair_free_slots_with_reason(
-    spark: SparkSession, tables_dir: str, meeting_date: str | None = None,
-    player1: str | None = None, player2: str | None = None,
+    spark: SparkSession, tables_dir: str, meeting_date: str | None = NOT_GIVEN,
+    player1: str | None = NOT_GIVEN, player2: str | None = NOT_GIVEN,
 ) -> tuple[DataFrame, DataFrame]:
     """Common free slots of two people on a date, and why there are none if rejected."""
-    req = _request(spark, tables_dir, dict(meeting_date=meeting_date, player1=player1, player2=player2))
-    slots, rejects = free_slots_and_rejects(spark, tables_dir, source={"meeting_requests": req})
+    source = _source(spark, tables_dir, meeting_date=meeting_date, player1=player1, player2=player2)
+    slots, rejects = free_slots_and_rejects(spark, tables_dir, source=source)
     return slots.drop("request_id"), rejects.select("reason")
 
 
 def pair_free_slots(
-    spark: SparkSession, tables_dir: str, meeting_date: str | None = None,
-    player1: str | None = None, player2: str | None = None,
+    spark: SparkSession, tables_dir: str, meeting_date: str | None = NOT_GIVEN,
+    player1: str | None = NOT_GIVEN, player2: str | None = NOT_GIVEN,
 ) -> DataFrame:
     """Common free half-hour slots of two people on one date.
 
@@ -78,23 +88,21 @@ def pair_free_slots(
 
 
 def book_single_request_with_reason(
-    spark: SparkSession, tables_dir: str, meeting_date: str | None = None, player1: str | None = None,
-    player2: str | None = None, slot_index: int | None = None, meeting_name: str | None = "",
-    meeting_description: str | None = "",
+    spark: SparkSession, tables_dir: str, meeting_date: str | None = NOT_GIVEN, player1: str | None = NOT_GIVEN,
+    player2: str | None = NOT_GIVEN, slot_index: int | None = NOT_GIVEN, meeting_name: str | None = NOT_GIVEN,
+    meeting_description: str | None = NOT_GIVEN,
 ) -> tuple[DataFrame, DataFrame]:
     """The booking row for one request, and the reason when it is refused."""
-    req = _request(spark, tables_dir, dict(
-        meeting_date=meeting_date, player1=player1, player2=player2, slot_index=slot_index,
-        meeting_name=meeting_name, meeting_description=meeting_description))
-    src = {"meeting_requests": req}
+    src = _source(spark, tables_dir, meeting_date=meeting_date, player1=player1, player2=player2, slot_index=slot_index,
+                  meeting_name=meeting_name, meeting_description=meeting_description)
     booked = book_requested_slots(spark, tables_dir, source=src, materialize=False).select(*BOOKING_COLUMNS)
     return booked, request_rejects(spark, tables_dir, source=src).select("reason")
 
 
 def book_single_request(
-    spark: SparkSession, tables_dir: str, meeting_date: str | None = None, player1: str | None = None,
-    player2: str | None = None, slot_index: int | None = None, meeting_name: str | None = "",
-    meeting_description: str | None = "",
+    spark: SparkSession, tables_dir: str, meeting_date: str | None = NOT_GIVEN, player1: str | None = NOT_GIVEN,
+    player2: str | None = NOT_GIVEN, slot_index: int | None = NOT_GIVEN, meeting_name: str | None = NOT_GIVEN,
+    meeting_description: str | None = NOT_GIVEN,
 ) -> DataFrame:
     """Book the chosen free slot of one request; at most one row.
 

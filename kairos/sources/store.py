@@ -69,8 +69,10 @@ def existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet data at ``path``, or None when nothing was written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def text_times(df: DataFrame, columns: tuple[str, ...] = ("start_time", "end_time")) -> DataFrame:

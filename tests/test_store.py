@@ -75,7 +75,7 @@ def test_views_and_typed_calendar_load(spark, scratch):
     assert dict(views["calendar"].dtypes)["start_time"] == "timestamp_ntz"
     assert views["calendar"].schema["name"].metadata["policy"] == "secret"
     assert spark.sql("SELECT count(*) AS n FROM bookings").first().n == 0
-    rejects = os.path.join(scratch, "rejects")
+    rejects = os.path.join(scratch, "request_rejects")
     spark.sql("CREATE DATABASE IF NOT EXISTS sched_load LOCATION '" + os.path.join(scratch, "store") + "'")
     assert stores.load_calendar_into_store(spark, folder, rejects, "sched_load") == 1
     assert stores.load_calendar_into_store(spark, folder, rejects, "sched_load") == 0
