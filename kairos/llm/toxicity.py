@@ -61,17 +61,36 @@ def subwords(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return found
 
 
+def _shares(texts: pa.Array, step: int = 256) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams of each text, each once with its share of the text, and how many are left of each text.
+
+    A few texts are cut up at a time, so only the compact result covers all.
+    """
+    parts, texts_with = [], np.zeros(1 << BUCKET_BITS, np.int64)
+    for a in range(0, len(texts), step):
+        own = texts.slice(a, step)
+        bucket, row = (np.concatenate(x) for x in zip(*subwords(own)))
+        pair, count = np.unique(row.astype(np.int64) << BUCKET_BITS | bucket, return_counts=True)
+        row, bucket = pair >> BUCKET_BITS, (pair & ((1 << BUCKET_BITS) - 1)).astype(np.int32)
+        texts_with += np.bincount(bucket, minlength=len(texts_with))
+        parts.append((bucket, (count / np.bincount(row, count, len(own))[row]).astype(np.float32), row.astype(np.int16), len(own)))
+    common = texts_with >= min(LEAST_TEXTS, 1 + len(texts) // 20)
+    total = int(texts_with[common].sum())
+    buckets, shares, sizes, at = np.empty(total, np.int32), np.empty(total, np.float32), [], 0
+    for bucket, share, row, n in (parts.pop(0) for _ in range(len(parts))):
+        kept = common[bucket]
+        end = at + int(kept.sum())
+        buckets[at:end], shares[at:end] = bucket[kept], share[kept]
+        sizes.append(np.bincount(row[kept], minlength=n))
+        at = end
+    return buckets, shares, np.concatenate(sizes)
+
+
 def train(texts: pa.Array, toxic: np.ndarray, steps: int = 1200, seed: int = 0) -> Classifier:
     """Fit embeddings and softmax to labelled texts, with AdaGrad on the cross-entropy."""
     n = len(texts)
-    bucket, row = (np.concatenate(x) for x in zip(*subwords(texts)))
-    # Equal n-grams of a text count once, with their share of the text as weight.
-    pair, count = np.unique(row.astype(np.int64) << BUCKET_BITS | bucket, return_counts=True)
-    row, bucket = pair >> BUCKET_BITS, pair & ((1 << BUCKET_BITS) - 1)
-    share = count / np.bincount(row, count, n)[row]
-    common = np.bincount(bucket, minlength=1 << BUCKET_BITS)[bucket] >= min(LEAST_TEXTS, 1 + n // 20)
-    row, bucket, share = row[common], bucket[common], share[common]
-    first = np.searchsorted(row, np.arange(n + 1))
+    bucket, share, size = _shares(texts)
+    first = np.concatenate([[0], np.cumsum(size)])
     rng = np.random.default_rng(seed)
     embed = np.zeros((1 << BUCKET_BITS, DEPTH), np.float32)  # an n-gram never trained stays neutral
     weights = rng.normal(0, 1, (DEPTH, 2)).astype(np.float32)
@@ -81,7 +100,7 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 1200, seed: int = 0)
         for docs in np.array_split(rng.permutation(n), max(1, n // 64)):
             size = first[docs + 1] - first[docs]
             at = np.arange(size.sum()) + np.repeat(first[docs] - np.cumsum(size) + size, size)
-            own, part, weight = np.repeat(np.arange(len(docs)), size), bucket[at], share[at].astype(np.float32)
+            own, part, weight = np.repeat(np.arange(len(docs)), size), bucket[at], share[at]
             seen = embed[part] * weight[:, None]
             mean = np.stack([np.bincount(own, seen[:, k], len(docs)) for k in range(DEPTH)], axis=1)
             error = _softmax(mean @ weights + offset)
