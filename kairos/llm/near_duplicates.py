@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,35 +52,58 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int)
             .mapInArrow(confirm, "a long, b long"))
 
 
+def _shared_buckets(classes: DataFrame, percent: int) -> DataFrame:
+    """Members (``a``, ``size_a``) of every band bucket, ``key``, that has several.
+
+    Where sizes are too far apart for some members to be linked, the bucket is
+    cut into overlapping ranges of sizes; sizes that fit have a range in common.
+    """
+    members = classes.select(F.explode("bands").alias("band"), F.col("doc_id").alias("a"), F.col("n_shingles").alias("size_a"))
+    wide = F.min("size_a") * 100 < F.max("size_a") * percent
+    shared = members.groupBy("band").agg(F.count("*").alias("members"), wide.alias("wide")).where("members > 1")
+    # Fitting sizes are at most one step apart; a little more than that leaves room for rounding.
+    step = F.floor(F.log("size_a") / (max(math.log(100 / percent), 0.01) * 1.000001))
+    ranges = F.explode(F.when(F.col("wide"), F.array(step, step + 1)).otherwise(F.array(F.lit(-1).cast("long"))))
+    return members.join(shared, "band").withColumn("range", ranges).select(F.xxhash64("band", "range").alias("key"), "a", "size_a")
+
+
+def _hubs(buckets: DataFrame, turn: int) -> DataFrame:
+    """``2 ** turn`` members of every bucket, from as many of its components as possible."""
+    order, most = [F.xxhash64("a", F.lit(turn)), "a"], 2 ** turn
+    own = F.row_number().over(Window.partitionBy("key", "label").orderBy(*order))
+    drawn = F.row_number().over(Window.partitionBy("key").orderBy("own", *order))
+    return buckets.withColumn("own", own).where(F.col("own") <= most).withColumn("drawn", drawn).where(F.col("drawn") <= most)
+
+
 def linked_classes(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Components over the links between ``classes`` (``doc_id``, ``n_shingles``, ``bands``), as ``vertex`` and ``component``.
 
-    In every band bucket all members are compared with one of them, the hub, so
-    pairs grow with the bucket and not with its square.  Buckets whose members
-    aren't all connected then get two new hubs, then four and so on, until a
-    round finds no link.  Pairs once compared, or connected, aren't compared again.
+    In every band bucket all members are compared with one of them, the hub,
+    then with two more, four more and so on.  A hub has met all others and
+    leaves the bucket, which is done when all members left are connected.  So
+    every two members whose sizes fit are compared or connected otherwise, and
+    pairs grow with the bucket, not with its square, where most are connected.
     """
-    buckets = keep(classes.select(F.explode("bands").alias("key"), F.col("doc_id").alias("a"), F.col("n_shingles").alias("size_a"),
-                                  F.col("doc_id").alias("label")))
+    buckets = _shared_buckets(classes, percent).withColumn("label", F.col("a"))
     labels = links = tried = None
     for turn in range(1 << 30):
-        if labels is not None:
-            buckets = buckets.drop("label").join(labels.toDF("a", "label"), "a", "left").withColumn("label", F.coalesce("label", "a"))
         open_ = buckets.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most")
         buckets = keep(buckets.join(open_.select("key"), "key", "left_semi"))
-        drawn = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("a", F.lit(turn)), "a"))
-        hubs = buckets.withColumn("drawn", drawn).where(F.col("drawn") <= 2 ** turn).select(
-            "key", F.col("a").alias("b"), F.col("size_a").alias("size_b"), F.col("label").alias("label_b"))
+        if turn and buckets.isEmpty():
+            return labels
+        hubs = keep(_hubs(buckets, turn).select(
+            "key", F.col("a").alias("b"), F.col("size_a").alias("size_b"), F.col("label").alias("label_b")))
         fits = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
         pairs = (buckets.join(hubs, "key").where(fits & (F.col("label") != F.col("label_b")))
                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
         pairs = keep(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         found = keep(confirmed_links(docs, pairs, words, percent))
-        if turn and found.isEmpty():
-            return labels
         tried = pairs if tried is None else tried.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
-        labels = connected_components(links)
+        buckets = buckets.join(hubs.select("key", F.col("b").alias("a")), ["key", "a"], "left_anti")
+        if labels is None or not found.isEmpty():
+            labels = connected_components(links)
+            buckets = buckets.drop("label").join(labels.toDF("a", "label"), "a", "left").withColumn("label", F.coalesce("label", "a"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from kairos.llm.components import connected_components
-from kairos.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from kairos.llm.near_duplicates import drop_near_duplicates, linked_classes, near_duplicates
 from tests.llm.rows import ODD, documents, prose, words
 
 
@@ -48,6 +48,16 @@ def test_same_groups_as_all_pairs(spark, n, seed):
     assert len(found) == len(texts) and all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_links_beside_a_large_group_in_the_same_bucket(spark):
+    """Pairs of near copies are found where nearly all members of their only bucket belong to another group."""
+    texts = [f"{prose(100, 1)} end{i}" for i in range(60)]
+    texts += [f"{prose(size, 2 + i)} end{k}" for i, size in enumerate([100, 100, 95, 110, 400, 400]) for k in range(2)]
+    sizes = [(i, len(shingles(text, 5)), [7]) for i, text in enumerate(texts)]
+    classes = spark.createDataFrame(sizes, "doc_id long, n_shingles long, bands array<long>")
+    found = linked_classes(documents(spark, texts), classes, 5, 80).collect()
+    assert {r.vertex: r.component for r in found} == {i: 0 if i < 60 else i - i % 2 for i in range(72)}
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(60, 1)
     docs = documents(spark, [text, text, prose(60, 2), None, None])
