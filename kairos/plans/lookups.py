@@ -125,9 +125,9 @@ def day_entries(spark: SparkSession, tables_dir: str, day: str | None = None) ->
     compared with the raw text, which lets the scan skip other days.
     """
     cal = _calendar(spark, tables_dir)
-    if day is not None:
-        cal = cal.where(F.col("start_time").startswith(day))
     d = F.lit(day).cast("date") if day is not None else busiest_day(cal)
+    if day is not None:
+        cal = cal.where(F.col("start_time").startswith(d.cast("string")))
     start = parse_wallclock("start_time")
     midnight = d.cast("timestamp_ntz")
     return cal.where((start >= midnight) & (start < add_minutes(midnight, 24 * 60))).select(

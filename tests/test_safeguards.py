@@ -38,6 +38,10 @@ def test_a_given_day_reaches_the_scan(spark, folder):
     assert "StringStartsWith(start_time,2024-01-15)" in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_day_may_lack_leading_zeros(spark, folder):
+    assert sorted(r.id for r in lookups.day_entries(spark, folder, "2024-1-15").collect()) == [1, 2]
+
+
 def test_each_time_field_needs_only_its_own_time(spark, folder):
     found = {r.id: r for r in lookups.entry_time_fields(spark, folder).collect()}
     assert found[4].start_day == "2024-01-16" and found[4].start_ms is not None
