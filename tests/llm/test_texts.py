@@ -63,6 +63,13 @@ def test_toxicity_of_misspelt_words(spark):
     assert {r.result.score for r in score_toxicity(new, labelled.limit(0)).collect()} == {0.5}
 
 
+def test_toxicity_follows_the_share_of_all_labels(spark):
+    """Equal texts tell nothing, so the score is the share of toxic rows, however many of each label are sampled."""
+    labelled = spark.createDataFrame([(i, prose(20, 1), int(i % 4 == 0)) for i in range(120)], "doc_id long, text string, toxic int")
+    found = score_toxicity(documents(spark, [prose(20, 1)]), labelled, per_label=(30, 30)).first()
+    assert abs(found.result.score - 0.25) < 0.02
+
+
 def test_secrets_are_told_from_checksums(spark):
     """All keys here are made up for the test."""
     key = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(80)]
