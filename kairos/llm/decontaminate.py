@@ -157,7 +157,7 @@ def search(text: Passages, patterns: Patterns) -> tuple[np.ndarray, np.ndarray]:
     return np.searchsorted(text.start, at[same]), which[same]
 
 
-def _judge(texts: pa.Array, batches: list[tuple[list[str], list[Patterns]]]) -> dict[str, pa.Array]:
+def _judge(texts: pa.Array, batches: list[tuple[list[str | None], list[Patterns]]]) -> dict[str, pa.Array]:
     text = passages(texts)
     change = np.zeros(len(text.start) + 1, np.int64)
     found: dict[int, set[str]] = {}
@@ -169,22 +169,22 @@ def _judge(texts: pa.Array, batches: list[tuple[list[str], list[Patterns]]]) ->
             row = np.searchsorted(text.first, word, "right") - 1
             pairs = np.unique(np.stack([row, which]), axis=1) if len(row) else np.zeros((2, 0), np.int64)
             for r, p in pairs.T.tolist():
-                found.setdefault(r, set()).update(
-                    names[i] for i in patterns.owner[patterns.owner_first[p]:patterns.owner_first[p + 1]].tolist())
+                owners = patterns.owner[patterns.owner_first[p]:patterns.owner_first[p + 1]].tolist()
+                found.setdefault(r, set()).update(names[i] for i in owners if names[i] is not None)
     hits = np.concatenate([[0], np.cumsum(np.cumsum(change[:-1]) > 0)])
     items = [sorted(found.get(r, ())) for r in range(len(texts))]
     return {"n_words": pa.array(np.diff(text.first), pa.int64()), "n_hit": pa.array(np.diff(hits[text.first]), pa.int64()),
             "items": pa.array(items, pa.list_(pa.string()))}
 
 
-def load_benchmark(benchmark: DataFrame, window: int = WINDOW) -> list[tuple[list[str], list[Patterns]]]:
+def load_benchmark(benchmark: DataFrame, window: int = WINDOW) -> list[tuple[list[str | None], list[Patterns]]]:
     """Search tables of a benchmark (``item_id``, ``text``), in batches of bounded size.
 
-    Items are read one by one, never all at once.  Those without an id, text
-    or word are left out, and rows of equal id are one item.
+    Items are read one by one, never all at once.  Those without text or word
+    are left out, and rows of equal id are one item.
     """
     batches, names, texts, size = [], [], [], 0
-    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna().distinct()
+    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna(subset="text").distinct()
     for name, text in rows.toLocalIterator():
         names.append(name)
         texts.append(text)
@@ -202,8 +202,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     shorter item; a word is a run of letters a-z (A-Z are lower-cased), digits
     and non-ASCII characters.  Returns ``row`` (the named columns of ``docs``)
     and ``result`` with ``n_words``, ``n_hit`` (words inside an occurrence) and
-    ``items`` (ids of the items found, sorted as strings).  Null and empty texts
-    have no words, and an empty benchmark gives no hits.
+    ``items`` (ids of the items found, sorted as strings; an item without an id
+    counts in ``n_hit`` only).  Null and empty texts have no words, and an empty
+    benchmark gives no hits.
     """
     tables = docs.sparkSession.sparkContext.broadcast(load_benchmark(benchmark, window))
     return annotate(docs, lambda texts: _judge(texts, tables.value), "n_words long, n_hit long, items array<string>", columns)

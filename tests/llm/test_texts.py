@@ -19,9 +19,9 @@ def runs(text):
 
 
 def test_benchmark_passages_equal_a_plain_search(spark):
-    items = {"a": prose(30, 1), "b": "short Item, here", "c": "日本語 x", "d": None, "e": "", "f": prose(10, 2)}
+    items = {"a": prose(30, 1), "b": "short Item, here", "c": "日本語 x", "d": None, "e": "", "f": prose(10, 2), None: prose(20, 77)}
     texts = [*ODD, *(prose(80, n) for n in range(5)), "So: SHORT item-here! " + prose(5, 9), prose(7, 5) + " " + items["a"][10:120] + " end",
-             items["f"].upper(), "x 日本語 x", "shortitem here", items["a"] + " " + items["a"]]
+             items["f"].upper(), "x 日本語 x", "shortitem here", items["a"] + " " + items["a"], "x " + items[None]]
     docs = documents(spark, texts)
     benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
     found = {r.row.doc_id: r.result for r in benchmark_hits(docs, benchmark).collect()}
@@ -31,7 +31,7 @@ def test_benchmark_passages_equal_a_plain_search(spark):
             words = runs(item)
             windows = {tuple(words[k:k + 10]) for k in range(max(1, len(words) - 9))} - {()}
             at = [(k, len(w)) for w in windows for k in range(len(own)) if tuple(own[k:k + len(w)]) == w]
-            names += [name] * bool(at)
+            names += [name] * bool(at and name)
             hit |= {k + j for k, n in at for j in range(n)}
         assert (found[i].n_words, found[i].n_hit, found[i]["items"]) == (len(own), len(hit), sorted(names)), text
     left = drop_contaminated(docs, benchmark)
