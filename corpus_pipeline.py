@@ -13,7 +13,11 @@ from kairos.llm.token_files import token_index, write_token_files
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents in a language that the corpus has labels for."""
+    """Keep documents that have letters.
+
+    Any score is enough, so a document in a language without labels stays, as
+    the labelled language that it is most like.
+    """
     return keep_identified(docs, docs)
 
 
