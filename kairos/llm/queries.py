@@ -18,6 +18,7 @@ from kairos.llm.tables import id_bucket, read_table, scratch_path
 from kairos.llm.token_files import token_index, write_token_files
 from kairos.llm.toxicity import score_toxicity
 from kairos.llm.url_filter import filter_urls
+from kairos.llm.whitening import whiten_vectors
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,3 +78,11 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
     return mix_sources(read_table(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the eight widest axes, scaled to variance 1; one row per vector and axis."""
+    white = whiten_vectors(read_table(spark, tables_dir, "embeddings"), columns=("vec_id",))
+    return white.select("row.vec_id", "result.n", "result.deviation", "result.identity_error",
+                        F.posexplode(F.arrays_zip("result.whitened", "result.explained")).alias("place", "axis")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "axis.whitened", "axis.explained", "identity_error")
