@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from kairos.llm.chat import format_chats, read_chats
 from kairos.llm.decontaminate import benchmark_hits
 from kairos.llm.katz import score_texts
 from kairos.llm.language import identify_languages
 from kairos.llm.mixing import mix_sources
 from kairos.llm.near_duplicates import near_duplicates
 from kairos.llm.order_minhash import edited_fingerprints
-from kairos.llm.tables import id_bucket, read_table, scratch_path
+from kairos.llm.repetitions import repetitions
+from kairos.llm.tables import id_bucket, read_table, scratch_path, write_table
 from kairos.llm.token_files import token_index, write_token_files
 from kairos.llm.toxicity import score_toxicity
 from kairos.llm.url_filter import filter_urls
@@ -86,3 +88,25 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return white.select("row.vec_id", "result.n", "result.deviation", "result.identity_error",
                         F.posexplode(F.arrays_zip("result.whitened", "result.explained")).alias("place", "axis")).select(
         "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "axis.whitened", "axis.explained", "identity_error")
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Write conversations as training text with a loss mask, and describe what can be read back from it."""
+    chats = write_table(format_chats(turns), "chats")
+    said = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
+    return read_chats(chats).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.col("n_chars").alias("formatted_chars"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Count each document's periodic runs, describe the longest, and give digests of all runs and of the text without them."""
+    found = repetitions(docs, ("doc_id",)).select("row.doc_id", "result.runs", "result.collapsed")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"), longest.alias("longest")).select(
+        "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
