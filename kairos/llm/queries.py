@@ -72,7 +72,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's toxicity; a fifth of the documents is kept from training."""
     docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").where(id_bucket("doc_id", 5) != 0).select("doc_id", "toxic")
-    scored = score_toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"), ("doc_id",))
+    scored = score_toxicity(docs, labels, ("doc_id",))
     return scored.select("row.doc_id", (id_bucket("row.doc_id", 5) == 0).alias("held_out"), "result.score",
                          (F.col("result.score") >= 0.5).cast("int").alias("predicted"))
 

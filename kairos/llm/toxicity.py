@@ -138,34 +138,40 @@ def judge_toxicity(texts: pa.Array, buckets: np.ndarray, constant: float) -> dic
     return {"score": pa.array(1 / (1 + np.exp(-np.clip(odds, -500, 500))), pa.float64())}
 
 
-def training_rows(labelled: DataFrame, per_label: tuple[int, int] = PER_LABEL) -> tuple[pa.Array, np.ndarray, float]:
-    """A bounded sample of ``labelled`` (``doc_id``, ``text``, ``toxic``), at most ``per_label`` of labels 0 and 1.
-
-    Documents are chosen by a hash of their id; of a long one, a piece that begins anywhere in it.
-    The third result is by how much the log-odds of label 1 are higher in the sample than in all of ``labelled``.
+def training_rows(source: DataFrame, labels: DataFrame, per_label: tuple[int, int] = PER_LABEL) -> tuple[pa.Array, np.ndarray, float]:
+    """Labelled texts for training: a bounded sample, at most ``per_label`` documents of labels 0 and 1.
+
+    Documents are chosen by a hash of their id from ``labels`` (``doc_id``,
+    ``toxic``) alone, and only then looked up in ``source`` (``doc_id``,
+    ``text``); of a long one, a piece that begins anywhere in it.  The third
+    result is by how much the log-odds of label 1 are higher in the sample than
+    in all of ``labels``.
     """
+    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic", F.xxhash64("doc_id").alias("order"))
+    counts = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
+    first, second = (known.where(F.col("toxic") == k).orderBy("order").limit(per_label[k]) for k in (0, 1))
     at = F.floor(F.greatest(F.length("text") - MOST_CHARS, F.lit(0)) * F.pmod(F.xxhash64("doc_id", F.lit("place")), F.lit(1 << 20)) / float(1 << 20))
-    pieces = labelled.where("text is not null and toxic in (0, 1)").select(
-        "toxic", F.xxhash64("doc_id").alias("order"), F.substring("text", (at + 1).cast("int"), F.lit(MOST_CHARS)).alias("text"))
-    tables = [pieces.where(F.col("toxic") == k).orderBy("order").limit(per_label[k]).toArrow() for k in (0, 1)]
-    texts = pa.concat_arrays([chunk for table in tables for chunk in table["text"].chunks] or [pa.array([], pa.string())])
-    rows = [table.num_rows for table in tables]
-    known = [n if n < most else pieces.where(F.col("toxic") == k).count() for k, (n, most) in enumerate(zip(rows, per_label))]
-    raised = math.log(rows[1] / known[1]) - math.log(rows[0] / known[0]) if all(rows) else 0.0
-    return texts, np.repeat([0, 1], rows), raised
+    # At most the sum of per_label rows are broadcast.
+    pieces = source.where("text is not null").select("doc_id", "text").join(F.broadcast(first.unionByName(second)), "doc_id").select(
+        "toxic", "order", F.substring("text", (at + 1).cast("int"), F.lit(MOST_CHARS)).alias("text"))
+    table = pieces.toArrow().sort_by([("toxic", "ascending"), ("order", "ascending")])
+    share = [min(1.0, most / counts[k]) if k in counts else 1.0 for k, most in enumerate(per_label)]
+    return (pa.concat_arrays(table["text"].chunks or [pa.array([], pa.string())]), table["toxic"].to_numpy().astype(np.int64),
+            math.log(share[1]) - math.log(share[0]))
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, columns: tuple[str, ...] = ("*",),
+def score_toxicity(docs: DataFrame, labels: DataFrame, columns: tuple[str, ...] = ("*",), source: DataFrame | None = None,
                    per_label: tuple[int, int] = PER_LABEL) -> DataFrame:
     """Score every whole text of ``docs`` from 0 to 1; higher means likelier toxic.
 
-    The classifier is trained on a bounded sample of ``labelled`` (``doc_id``,
-    ``text``, ``toxic`` 0 or 1), at most ``per_label`` of each label; scores
-    follow the labels' shares in the whole table.  Returns ``row`` (the named columns) and
+    The classifier is trained on a bounded sample of the documents that
+    ``labels`` (``doc_id``, ``toxic`` 0 or 1) names, at most ``per_label`` of each
+    label; scores follow the labels' shares in the whole table.  Their texts come
+    from ``source``, by default ``docs``.  Returns ``row`` (the named columns) and
     ``result`` with ``score``.  Null texts and texts without a word get the score
     of an empty bag; without labelled rows every score is 0.5.
     """
-    texts, toxic, raised = training_rows(labelled, per_label)
+    texts, toxic, raised = training_rows(source or docs, labels, per_label)
     if not len(texts):
         return docs.select(F.struct(*columns).alias("row"), F.struct(F.lit(0.5).alias("score")).alias("result"))
     buckets, constant = leaning(train(texts, toxic))

@@ -57,7 +57,7 @@ def test_toxicity_of_misspelt_words(spark):
     rows = [(i, prose(40, i) + (" you worthless stupid fool " if i % 3 == 0 else " ") + prose(10, i + 500), int(i % 3 == 0)) for i in range(240)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     new = documents(spark, [*(prose(30, n) + " worthles stupidd fool" for n in range(900, 910)), *(prose(33, n) for n in range(950, 960)), *ODD])
-    scores = {r.row.doc_id: r.result.score for r in score_toxicity(new, labelled).collect()}
+    scores = {r.row.doc_id: r.result.score for r in score_toxicity(new, labelled, source=labelled).collect()}
     assert sum(scores[i] for i in range(10)) / 10 > 0.2 + sum(scores[i] for i in range(10, 20)) / 10
     assert len(scores) == 20 + len(ODD) and all(0 <= s <= 1 for s in scores.values())
     assert {r.result.score for r in score_toxicity(new, labelled.limit(0)).collect()} == {0.5}
@@ -66,7 +66,7 @@ def test_toxicity_of_misspelt_words(spark):
 def test_toxicity_follows_the_share_of_all_labels(spark):
     """Equal texts tell nothing, so the score is the share of toxic rows, however many of each label are sampled."""
     labelled = spark.createDataFrame([(i, prose(20, 1), int(i % 4 == 0)) for i in range(120)], "doc_id long, text string, toxic int")
-    found = score_toxicity(documents(spark, [prose(20, 1)]), labelled, per_label=(30, 30)).first()
+    found = score_toxicity(documents(spark, [prose(20, 1)]), labelled, source=labelled, per_label=(30, 30)).first()
     assert abs(found.result.score - 0.25) < 0.02
 
 
