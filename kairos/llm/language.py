@@ -157,19 +157,19 @@ def _gradients(net: Network, windows: np.ndarray, wanted: np.ndarray) -> list[np
 def training_windows(docs: DataFrame, per_language: int = PER_LANGUAGE) -> tuple[pa.Array, list[str]]:
     """A bounded sample of labelled pieces of text (``text``, ``lang``), about as many for each language.
 
-    Documents are chosen by a hash of their id, and a piece begins anywhere in
-    its document.  At most ``MOST_WINDOWS`` pieces reach the driver.
+    Documents are chosen by a hash of their id before any text is read, and a
+    piece begins anywhere in its document.  At most ``MOST_WINDOWS`` pieces reach the driver.
     """
-    known = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    counts = known.groupBy("lang").count()
+    known = docs.where("doc_id is not null and lang is not null").select("doc_id", "lang")
     chance = F.xxhash64("doc_id", F.lit("sample")) / float(1 << 64) + 0.5
-    pieces = (known.join(counts, "lang").where(chance * F.col("count") < per_language)
-              .select("lang", "doc_id", "text", F.length("text").alias("n"), F.pmod(F.xxhash64("doc_id", F.lit("place")), F.lit(1 << 20)).alias("at")))
-    begin = 1 + F.floor(F.greatest(F.col("n") - WINDOW, F.lit(0)) * F.col("at") / float(1 << 20)).cast("int")
+    chosen = known.join(known.groupBy("lang").count(), "lang").where(chance * F.col("count") < per_language).select(
+        "doc_id", F.pmod(F.xxhash64("doc_id", F.lit("place")), F.lit(1 << 20)).alias("at")).orderBy("at", "doc_id").limit(MOST_WINDOWS)
+    begin = 1 + F.floor(F.greatest(F.length("text") - WINDOW, F.lit(0)) * F.col("at") / float(1 << 20)).cast("int")
     # No more characters than fit one window, even where each takes two bytes.
-    table = pieces.select("lang", "doc_id", "at", F.substring("text", begin, F.lit(WINDOW * 4 // 5)).alias("text"))
-    table = table.orderBy("at", "doc_id").limit(MOST_WINDOWS).toArrow()
-    return table["text"].combine_chunks(), table["lang"].to_pylist()
+    pieces = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").select(
+        "lang", "doc_id", "at", F.substring("text", begin, F.lit(WINDOW * 4 // 5)).alias("text"))
+    table = pieces.toArrow().sort_by([("at", "ascending"), ("doc_id", "ascending")])
+    return pa.concat_arrays(table["text"].chunks or [pa.array([], pa.string())]), table["lang"].to_pylist()
 
 
 def judge_languages(texts: pa.Array, net: Network) -> dict[str, pa.Array]:
