@@ -5,6 +5,8 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
@@ -24,3 +26,12 @@ def canonical_name(names: pd.Series) -> pd.Series:
     callers apply it to distinct spellings only, never to every row.
     """
     return names.map(canonical_name_value)
+
+
+def with_canonical_names(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Replace the names in ``columns`` by their canonical form, worked out once per distinct spelling."""
+    for c in columns:
+        spellings = df.select(F.col(c).alias("_spelling")).distinct().where(F.col("_spelling").isNotNull())
+        known = spellings.withColumn("_canonical", canonical_name("_spelling"))
+        df = df.join(known, F.col(c) == F.col("_spelling"), "left").withColumn(c, F.col("_canonical")).drop("_spelling", "_canonical")
+    return df

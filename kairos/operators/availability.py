@@ -252,6 +252,12 @@ def first_free_position(busy: Column, grid: SlotGrid = DEFAULT_GRID, check_last_
     return F.when(k <= grid.last_index, k)
 
 
+def free_positions(busy: str = "busy", grid: SlotGrid = DEFAULT_GRID, check_last_slot: bool = False) -> Column:
+    """Array of the free grid positions a busy mask leaves, in time order."""
+    eff = effective_busy(F.col(busy), grid, check_last_slot)
+    return F.filter(F.sequence(F.lit(0), F.lit(grid.last_index)), lambda k: eff.bitwiseAND(bit(k)) == 0)
+
+
 def free_grid_rows(df: DataFrame, busy: str = "busy", grid: SlotGrid = DEFAULT_GRID,
                    check_last_slot: bool = False) -> DataFrame:
     """One row per free grid position of each input row, with ``k`` and ``slot_index``.

@@ -12,7 +12,7 @@ days.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -51,3 +51,26 @@ def overlap_join(
     first_common = F.greatest(F.to_date(F.col(ls)), F.to_date(F.col(rs)))
     keep = (F.col(ls) < r_reach) & (F.col(le) > F.col(rs)) & (F.col("_lbucket") == first_common)
     return joined.where(keep).drop("_lbucket", "_rbucket")
+
+
+def _merged(spans: DataFrame, part: list[str]) -> DataFrame:
+    """Union of the intervals ``[start, end]`` within each part: one row per maximal block."""
+    earlier = Window.partitionBy(*part).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*part).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap = spans.withColumn("_gap", F.coalesce(F.col("start") > F.max("end").over(earlier), F.lit(True)).cast("int"))
+    return gap.withColumn("_block", F.sum("_gap").over(upto)).groupBy(*part, "_block").agg(
+        F.min("start").alias("start"), F.max("end").alias("end")).drop("_block")
+
+
+def merge_intervals(spans: DataFrame, owner: str) -> DataFrame:
+    """Union of each owner's intervals: ``owner, start, end``, where no two blocks overlap or touch.
+
+    Of intervals that start together only the longest counts, which is found
+    before any row is shuffled.  The rest are merged day by day, and only the
+    blocks this leaves are merged across days.  So an owner of very many
+    intervals is spread over as many tasks as there are days, and the last step
+    sees a number of rows that depends on the calendar's length.
+    """
+    longest = spans.groupBy(owner, "start").agg(F.max("end").alias("end"))
+    by_day = _merged(longest.withColumn("_day", F.to_date("start")), [owner, "_day"])
+    return _merged(by_day.drop("_day"), [owner])

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kairos.functions.names import with_canonical_names
 from kairos.functions.text import clock_label, menu_line
 from kairos.functions.times import parse_day, parse_wallclock
 from kairos.operators.availability import (
@@ -162,6 +163,21 @@ def free_slots_with_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return free_slots(spark, tables_dir, SearchOptions(include_bookings=True))
 
 
+def free_slots_case_insensitive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free slots where all spellings of a name are one person (see :func:`any_spelling`)."""
+    return free_slots(spark, tables_dir, source=any_spelling(spark, tables_dir))
+
+
+def any_spelling(spark: SparkSession, tables_dir: str) -> Source:
+    """The calendar and the request log with names in canonical form: NFC, trimmed, lower case.
+
+    As a ``source`` it makes any job treat spellings that differ only in that as one
+    person, :func:`free_slots_and_rejects` included.
+    """
+    return {"calendar_entries": with_canonical_names(read_raw(spark, tables_dir, "calendar_entries"), ("user_name",)),
+            "meeting_requests": with_canonical_names(read_raw(spark, tables_dir, "meeting_requests"), ("player1", "player2"))}
+
+
 def search_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests that get no free slots: ``request_id, reason``."""
     return free_slots_and_rejects(spark, tables_dir)[1]

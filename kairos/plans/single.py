@@ -17,6 +17,7 @@ from kairos.plans.scheduling import (
     free_slots_and_rejects,
     request_rejects,
 )
+from kairos.sources.ledger import append_run, committed_bookings
 from kairos.sources.raw import read_raw
 
 # Columns of a meeting request, as the request log holds them.
@@ -110,3 +111,24 @@ def book_single_request(
     """
     return book_single_request_with_reason(
         spark, tables_dir, meeting_date, player1, player2, slot_index, meeting_name, meeting_description)[0]
+
+
+def append_single_request(
+    spark: SparkSession, tables_dir: str, store_dir: str, meeting_date: str | None, player1: str | None, player2: str | None,
+    slot_index: int | None, meeting_name: str | None = "", meeting_description: str | None = "",
+) -> str | None:
+    """Book one chosen slot for two people and append it to ``store_dir``, with the next id after all stored bookings.
+
+    Returns the title of the new booking, or None where the request is refused
+    (:func:`book_single_request_with_reason` says why).
+    """
+    source = _source(spark, tables_dir, meeting_date=meeting_date, player1=player1, player2=player2, slot_index=slot_index,
+                     meeting_name=meeting_name, meeting_description=meeting_description)
+    ids, done = read_raw(spark, tables_dir, "bookings").select("id"), committed_bookings(spark, store_dir)
+    source["bookings"] = ids if done is None else ids.unionByName(done.select("id"))
+    booked = book_requested_slots(spark, tables_dir, source=source, materialize=False)
+    row = booked.withColumn("request_id", F.lit(None).cast("long")).first()  # it is in no request log
+    if row is None:
+        return None
+    append_run(spark.createDataFrame([row], booked.schema), store_dir)
+    return row["name"]

@@ -54,12 +54,18 @@ COLUMN_LABELS = T.StructType([
     T.StructField("label", T.StringType(), False),
 ])
 
+CANCELLATIONS = T.StructType([
+    T.StructField("request_id", T.LongType(), False),
+    T.StructField("cancelled_at", T.TimestampNTZType(), False),
+])
+
 RAW_SCHEMAS = {
     "calendar_entries": CALENDAR_ENTRIES,
     "bookings": BOOKINGS,
     "meeting_requests": MEETING_REQUESTS,
     "group_requests": GROUP_REQUESTS,
     "column_labels": COLUMN_LABELS,
+    "cancellations": CANCELLATIONS,
 }
 
 # Typed schedule tables: the calendar and the bookings with parsed times.

@@ -49,9 +49,9 @@ def store_columns(spark: SparkSession, labels: Mapping[str, Mapping[str, str]])
 def append_once(rows: DataFrame, path: str, key: str) -> int:
     """Append rows to a Parquet folder unless their ``key`` is already there.
 
-    A Spark write commits all of its files at once, so after a stop either
-    every row of a run was appended or none was; a rerun then skips the keys
-    that made it.  Returns the number of rows appended.  Assumes a single
+    After a stop some rows may have been appended and others not; a rerun skips
+    the keys that made it.  (Where rows must appear together, use
+    :mod:`kairos.sources.ledger`.)  Returns the number of rows appended.  Assumes a single
     writer at a time.
     """
     done = existing(rows.sparkSession, path)

@@ -46,10 +46,10 @@ def booking(i, p1="x", p2="y", start="2024-01-01 09:00:00", end="2024-01-01 09:3
 
 
 def write_tables(spark: SparkSession, folder: str, calendar=(), requests=(), bookings=(), groups=(),
-                 labels=tuple(LABEL_ROWS)) -> str:
+                 labels=tuple(LABEL_ROWS), cancellations=()) -> str:
     contents = {
         "calendar_entries": calendar, "meeting_requests": requests, "bookings": bookings,
-        "group_requests": groups, "column_labels": labels,
+        "group_requests": groups, "column_labels": labels, "cancellations": cancellations,
     }
     for table, rows in contents.items():
         spark.createDataFrame(list(rows), RAW_SCHEMAS[table]).coalesce(1).write.mode("overwrite").parquet(

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from kairos.plans import groups, lookups, privacy, scheduling, single, stores
+from kairos.plans import calendars, groups, lookups, privacy, scheduling, single, stores
 from kairos.streaming import requests as request_streams
 
 SQL_DIR = os.path.join(os.path.dirname(scheduling.__file__), "sql")
@@ -56,6 +56,11 @@ JOBS = {
     "group_free_slots": groups.group_free_slots,
     "group_best_slot": groups.group_best_slot,
     "group_request_rejects": groups.group_request_rejects,
+    "busy_blocks": calendars.busy_blocks,
+    "clean_calendar": calendars.clean_calendar,
+    "free_slots_case_insensitive": scheduling.free_slots_case_insensitive,
+    "group_weekly_slots": groups.group_weekly_slots,
+    "group_best_slot_ranked": groups.group_best_slot_ranked,
     "column_policy": privacy.column_policy,
     "busy_view": privacy.busy_view,
     "request_view": privacy.request_view,
