@@ -9,9 +9,11 @@ part of the block, so each block can be read alone.
 
 from __future__ import annotations
 
+import itertools
+import json
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,15 +22,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
-from kairos.llm.text import blocks
+from kairos.llm.text import blocks, text_bytes
 
 END_ID = 0
 # Tokens after which a block is closed; a longer document makes a block of its own.
 BLOCK_TOKENS = 1 << 20
-MOST_CACHED = 800_000
-MOST_PIECE = 40
-# A space that doesn't start a word, where pieces can't be told apart simply.
-_ODD_SPACE = re.compile(r" (?=\s|$)")
+# Bytes of text whose distinct pieces are encoded together, and pieces given to the tokenizer at once.
+TEXT_BYTES = 8 << 20
+PIECES = 10_000
+# Pieces remembered from earlier blocks, and the characters each may have: about 100 MB in all.
+MOST_KNOWN, MOST_CHARS = 400_000, 24
+_BYTES = np.arange(256)
+_SPACE = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
+_ALPHANUMERIC = ((_BYTES >= 0x30) & (_BYTES <= 0x39)) | ((_BYTES | 0x20) >= 0x61) & ((_BYTES | 0x20) <= 0x7A)
+_PUNCTUATION = np.isin(_BYTES, list(b",.;:!?"))
+# Bytes that begin a character other than white space; of those beyond ASCII, some begin wide spaces.
+_VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x7F) | (_BYTES > 0xC2) & (_BYTES < 0xE1) | (_BYTES > 0xE3)
 
 BLOCK_SCHEMA = ("shard int, block int, n_tokens long, doc_ids array<long>, sizes array<long>, "
                 "ids_by_rank binary, control binary, data binary")
@@ -61,61 +70,56 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct piece of text once.
+    """A tokenizer that encodes each distinct piece of a block of texts once.
 
-    Byte-level tokenizers never join a space to what stands before it, so the
-    text can be cut before every space that starts a word, and the pieces' ids
-    joined are those of the whole text.
+    Byte-level tokenizers with the usual split pattern begin a new token at
+    every single space, line break or punctuation mark behind a word, so texts
+    are cut there, and the pieces' ids joined are those of the whole text.  With
+    any other kind of tokenizer the pieces are whole texts.  A bounded number of
+    short pieces is remembered from one block to the next.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._clear()
-
-    def _clear(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _learn(self, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        n = len(self.first) - 1
-        self.known.update(zip(pieces, range(n, n + len(pieces))))
-        ends = self.first[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
-        self.first = np.concatenate([self.first, ends])
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        self.known: dict[str, bytes] = {}
+        parts = json.loads(definition)
+        split, special = parts.get("pre_tokenizer") or {}, parts.get("added_tokens") or []
+        self.in_pieces = (
+            parts.get("normalizer") is None and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or set(t["content"]) & set(" \t\n\v\f\r,.;:!?") for t in special))
+
+    def _cuts(self, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Where pieces begin, and the end; every text begins a piece."""
+        begins = np.zeros(len(data) + 1, bool)
+        begins[rows] = True
+        if self.in_pieces and len(data) > 2:
+            before, here, after = data[:-2], data[1:-1], data[2:]
+            space = _SPACE[here] & _VISIBLE[after] & ((here == 0x20) | ~_SPACE[before] & (before < 0x80))
+            begins[1:-2] |= space | _PUNCTUATION[here] & _ALPHANUMERIC[before]
+        return np.flatnonzero(begins)
+
+    def _coded(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece as 32-bit numbers."""
+        coded = list(map(self.known.get, pieces))
+        new = [i for i, ids in enumerate(coded) if ids is None]
+        for a in range(0, len(new), PIECES):
+            own = new[a:a + PIECES]
+            for i, found in zip(own, self.tokenizer.encode_batch_fast([pieces[i] for i in own], add_special_tokens=False)):
+                coded[i] = array("I", found.ids).tobytes()
+        room = MOST_KNOWN - len(self.known)
+        self.known.update(itertools.islice(((pieces[i], coded[i]) for i in new if len(pieces[i]) <= MOST_CHARS), room))
+        return coded
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``END_ID``, and the number of ids of each text."""
-        if len(self.known) > MOST_CACHED:
-            self._clear()
-        pieces: list[str] = []
-        count = np.zeros(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            if not text:
-                continue
-            if _ODD_SPACE.search(text):
-                own = [text]
-            else:
-                own = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-                if not own[0]:
-                    own = own[1:]
-            count[i] = len(own)
-            pieces += own
-        new = list({p for p in pieces if p not in self.known})
-        if new:
-            self._learn(new)
-        which = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-        size = self.first[which + 1] - self.first[which]
-        ends = np.cumsum(size)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.first[which] - ends + size, size)
-        total = np.append(0, ends)
-        cuts = total[np.cumsum(count)]
-        if any(len(p) > MOST_PIECE for p in new):  # long pieces hardly come again
-            for p in new:
-                if len(p) > MOST_PIECE:
-                    del self.known[p]
-        return np.insert(self.ids[at], cuts, END_ID), np.diff(cuts, prepend=0) + 1
+        data, rows = text_bytes(texts)
+        cuts = self._cuts(data, rows)
+        pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
+        coded = self._coded(pieces.dictionary.to_pylist())
+        first = np.cumsum([0, *map(len, coded)]) // 4
+        found = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.uint32))).take(pieces.indices)
+        ends = found.offsets.to_numpy()[np.searchsorted(cuts, rows)].astype(np.int64)
+        return np.insert(found.flatten().to_numpy(), ends[1:], END_ID), np.diff(ends) + 1
 
 
 _encoders: dict[int, Encoder] = {}
@@ -123,13 +127,13 @@ _encoders: dict[int, Encoder] = {}
 
 def _block(shard: int, number: int, doc_ids: list[int | None], ids: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
     values = np.concatenate(ids)
-    seen, rank, count = np.unique(values, return_inverse=True, return_counts=True)
-    order = np.argsort(-count, kind="stable")
-    place = np.empty_like(order)
-    place[order] = np.arange(len(order))
-    control, data = pack(place[rank])
+    count = np.bincount(values)
+    by_rank = np.argsort(-count, kind="stable")[:np.count_nonzero(count)]
+    rank = np.zeros(len(count), np.uint32)
+    rank[by_rank] = np.arange(len(by_rank))
+    control, data = pack(rank[values])
     row = {"shard": shard, "block": number, "n_tokens": len(values), "doc_ids": doc_ids, "sizes": np.concatenate(sizes).tolist(),
-           "ids_by_rank": seen[order].astype("<u4").tobytes(), "control": control, "data": data}
+           "ids_by_rank": by_rank.astype("<u4").tobytes(), "control": control, "data": data}
     types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], list(row))
 
@@ -139,7 +143,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
 
     The files are Parquet tables of binary blocks (``BLOCK_SCHEMA``), one shard
     per range of ids.  Each document is closed by id 0; a null or empty text is
-    only that.  Rows of equal ids stay next to each other, null ids come first.
+    only that.  A special token's string in a text is that token, as the library
+    has it by default.  Rows of equal ids stay next to each other, null ids come first.
     ``tokenizer`` is a tokenizer file, by default ``byte_bpe_50k.json`` in the
     folder named by TOKENIZER_DIR.
     """
@@ -148,12 +153,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
     key = zlib.crc32(definition.value.encode())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         if key not in _encoders:
             _encoders[key] = Encoder(definition.value)
         encoder, shard, number, size = _encoders[key], TaskContext.get().partitionId(), 0, 0
         doc_ids, ids, sizes = [], [], []
-        for batch in blocks(batches):
-            own, lengths = encoder.encode(batch.column("text").to_pylist())
+        for batch in blocks(batches, limit=TEXT_BYTES):
+            own, lengths = encoder.encode(batch.column("text"))
             doc_ids += batch.column("doc_id").to_pylist()
             ids.append(own)
             sizes.append(lengths)

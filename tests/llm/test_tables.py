@@ -1,15 +1,18 @@
 """Operators on whole tables: URL rules with aliases, the mix of sources, and token files."""
 
 import os
+import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from kairos.llm.mixing import mix_sources, mixed_documents
-from kairos.llm.token_files import pack, read_token_ids, token_index, unpack, write_token_files
+from kairos.llm.token_files import Encoder, pack, read_token_ids, token_index, unpack, write_token_files
 from kairos.llm.url_filter import filter_urls
 from tests.llm.rows import ODD, documents, prose, words
 
@@ -56,12 +59,46 @@ def test_numbers_survive_packing():
         assert unpack(*pack(values[:n]), n).tolist() == values[:n].tolist()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_pieces_have_the_ids_of_whole_texts(name):
+    """Made-up texts with every mix of white space, punctuation and letters around the places where texts are cut."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    rng = random.Random(4)
+    parts = [" ", " ", "  ", "\n", "\n\n", " \n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "word", "Über", "été", "слово", "日本", "🙂", ",", ".",
+             "...", "?!", "'s", "'", "12", "3.5", "a-b", "<|endoftext|>", "_", "(x)", "\0"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(14))) for _ in range(4000)]
+    with open(path, encoding="utf-8") as f:
+        ids, sizes = Encoder(f.read()).encode(pa.array([*texts, None]))
+    plain = [[*e.ids, 0] for e in Tokenizer.from_file(path).encode_batch([*texts, ""], add_special_tokens=False)]
+    ends = np.cumsum(sizes)
+    assert [ids[a:b].tolist() for a, b in zip(ends - sizes, ends)] == plain
+
+
+def test_memory_stays_level_over_many_blocks(monkeypatch):
+    """Of made-up words that never come again, some behind two spaces, no more than a fixed number is kept."""
+    monkeypatch.setattr("kairos.llm.token_files.MOST_KNOWN", 5000)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = Encoder(f.read())
+
+    def encode(turn):
+        encoder.encode(pa.array([" ".join(f"w{turn}x{i}  y{i}" for i in range(4000))] * 3))
+
+    encode(0)
+    tracemalloc.start()
+    encode(1)
+    before = tracemalloc.get_traced_memory()[0]
+    for turn in range(2, 12):
+        encode(turn)
+    after = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert after - before < 200_000
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [*ODD, *(prose(n, n) for n in range(1, 200, 9)), "  two  spaces \n\n x", "nul\0byte and  <|endoftext|> it's 12345 "]
     write_token_files(documents(spark, texts).repartition(4), scratch + "/tokens", path)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     expected = [[*plain.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
     assert {r.doc_id: r.ids for r in read_token_ids(spark, scratch + "/tokens").collect()} == dict(enumerate(expected))
     start = 0
