@@ -94,3 +94,35 @@ def alike(left: pa.Array, right: pa.Array, words: int, percent: int) -> np.ndarr
     twice = (hashes[1:] == hashes[:-1]) & (row[1:] == row[:-1])
     both = np.bincount(row[1:][twice], minlength=len(left))
     return (both > 0) & (100 * both >= percent * (sizes[0] + sizes[1] - both))
+
+
+def first_links(texts: pa.Array, labels: np.ndarray, second: np.ndarray, words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the texts of two blocks; ``second`` marks those of the other block, or all texts if there is only one.
+
+    Texts with equal labels are known to be connected.  Each text is compared
+    with all texts of the other labels through an index of their shingles.  The
+    result names only links that connect what was not connected before.
+    """
+    hashes, first = distinct_shingles(texts, words)
+    size = np.diff(first)
+    row = np.repeat(np.arange(len(texts)), size)
+    asks = np.flatnonzero(second if second.all() or not second.any() else ~second)
+    indexed = second[row]
+    order = np.argsort(hashes[indexed], kind="stable")
+    shingles, owner = hashes[indexed][order], row[indexed][order]
+    begin, end = np.searchsorted(shingles, hashes), np.searchsorted(shingles, hashes, "right")
+    labels, left, right = labels.copy(), [], []
+    for a in asks.tolist():
+        own = slice(first[a], first[a + 1])
+        n = end[own] - begin[own]
+        at = np.arange(n.sum()) + np.repeat(begin[own] - np.cumsum(n) + n, n)
+        both = np.bincount(owner[at], minlength=len(texts))
+        near = np.flatnonzero((both > 0) & (100 * both >= percent * (size[a] + size - both)) & (labels != labels[a]))
+        if not len(near):
+            continue
+        joined, which = np.unique(labels[near], return_index=True)
+        near = near[which]
+        labels[np.isin(labels, joined)] = labels[a]
+        left.append(np.full(len(near), a))
+        right.append(near)
+    return (np.concatenate(left), np.concatenate(right)) if left else (np.zeros(0, np.int64),) * 2

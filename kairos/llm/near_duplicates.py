@@ -7,14 +7,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from kairos.llm.annotate import annotate
 from kairos.llm.components import connected_components
-from kairos.llm.minhash import alike, sketch_texts
+from kairos.llm.minhash import alike, first_links, sketch_texts
 from kairos.llm.tables import keep, write_table
 from kairos.llm.text import blocks
 
+# Buckets with more members left than this after the first comparison are compared in blocks.
+LARGE_BUCKET = 16
+# Documents, and shingles in all, on each side of a block.
+BLOCK_DOCS, BLOCK_SHINGLES = 1024, 2_000_000
+# So many blocks may all meet; more are first divided into families without a bucket in common.
+FEW_BLOCKS = 8
+
 # The bitmap that spares unlinked documents the shuffle of their texts: 256 parts of 4 KB, whatever the input.
 PARTS, PART_BITS = 256, 32768
 
@@ -27,7 +34,7 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of all documents in ``ids``, and of few others, found without a shuffle."""
     slots = ids.select(_slot("doc_id").alias("slot")).groupBy(F.floor(F.col("slot") / PART_BITS).alias("part"))
     bits = np.zeros((PARTS, PART_BITS // 8), np.uint8)
-    for part, own in slots.agg(F.bitmap_construct_agg(F.col("slot") % PART_BITS)).toLocalIterator():
+    for part, own in slots.agg(F.bitmap_construct_agg(F.col("slot") % PART_BITS)).collect():
         bits[part] = np.frombuffer(own, np.uint8)
     wanted = docs.sparkSession.sparkContext.broadcast(bits)
 
@@ -67,43 +74,75 @@ def _shared_buckets(classes: DataFrame, percent: int) -> DataFrame:
     return members.join(shared, "band").withColumn("range", ranges).select(F.xxhash64("band", "range").alias("key"), "a", "size_a")
 
 
-def _hubs(buckets: DataFrame, turn: int) -> DataFrame:
-    """``2 ** turn`` members of every bucket, from as many of its components as possible."""
-    order, most = [F.xxhash64("a", F.lit(turn)), "a"], 2 ** turn
-    own = F.row_number().over(Window.partitionBy("key", "label").orderBy(*order))
-    drawn = F.row_number().over(Window.partitionBy("key").orderBy("own", *order))
-    return buckets.withColumn("own", own).where(F.col("own") <= most).withColumn("drawn", drawn).where(F.col("drawn") <= most)
+def _block_links(docs: DataFrame, buckets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between members of large buckets, enough to connect all that are linked.
+
+    Members are dealt to blocks of bounded size, and any two blocks meet in one
+    task, which compares full shingle sets and returns links alone.  Where there
+    are many blocks, only those of one family meet: members that are connected
+    through buckets.
+    """
+    members = keep(buckets.select("a", "size_a", "label").distinct())
+    count = F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size_a") / BLOCK_SHINGLES)).alias("blocks")
+    if members.agg(count).first().blocks <= FEW_BLOCKS:
+        members = members.withColumn("family", F.lit(0).cast("long"))
+    else:
+        families = connected_components(buckets.select("a", "least_a").distinct(), "a", "least_a")
+        members = members.join(families.toDF("a", "family"), "a")
+    blocks_of = members.groupBy("family").agg(count)
+    placed = members.join(blocks_of, "family").withColumn("own", F.pmod(F.xxhash64("a"), F.col("blocks")))
+    texts = _texts_of(docs, placed.select(F.col("a").alias("doc_id"))).toDF("a", "text")
+    rows = keep(placed.join(texts, "a").select("family", "blocks", "own", "a", "label", "text"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    met = rows.select("family", "own", "a", "label", "text", other).select(
+        "family", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "own", "a", "label", "text")
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        ids, labels = group["a"].to_numpy(), group["label"].to_numpy()
+        left, right = first_links(group["text"].combine_chunks(), labels, (group["own"].to_numpy() == group["second"].to_numpy()), words, percent)
+        return pa.table({"a": np.maximum(ids[left], ids[right]), "b": np.minimum(ids[left], ids[right])})
+
+    return met.groupBy("family", "first", "second").applyInArrow(compare, "a long, b long")
+
+
+def _unconnected(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of all buckets that ``links`` leave unconnected; equal ``label``s are connected.
+
+    ``least_a`` is the smallest member of a bucket, ``members`` how many there are.
+    """
+    labels = connected_components(links, passes=1)
+    named = buckets.join(labels.toDF("a", "label"), "a", "left").withColumn("label", F.coalesce("label", "a"))
+    open_ = named.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.min("a").alias("least_a"),
+                                     F.count("*").alias("members")).where("least <> most")
+    return keep(named.join(open_.select("key", "least_a", "members"), "key"))
 
 
 def linked_classes(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Components over the links between ``classes`` (``doc_id``, ``n_shingles``, ``bands``), as ``vertex`` and ``component``.
 
-    In every band bucket all members are compared with one of them, the hub,
-    then with two more, four more and so on.  A hub has met all others and
-    leaves the bucket, which is done when all members left are connected.  So
-    every two members whose sizes fit are compared or connected otherwise, and
-    pairs grow with the bucket, not with its square, where most are connected.
+    In every band bucket all members are first compared with one of them, the
+    hub, which connects most near copies with one pair each.  Members left
+    unconnected are compared with each other: pair by pair in small buckets,
+    block by block in large ones.  So every two members whose sizes fit are
+    compared or connected otherwise, and pairs are at most a fixed multiple of
+    the members.
     """
-    buckets = _shared_buckets(classes, percent).withColumn("label", F.col("a"))
-    labels = links = tried = None
-    for turn in range(1 << 30):
-        open_ = buckets.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most")
-        buckets = keep(buckets.join(open_.select("key"), "key", "left_semi"))
-        if turn and buckets.isEmpty():
-            return labels
-        hubs = keep(_hubs(buckets, turn).select(
-            "key", F.col("a").alias("b"), F.col("size_a").alias("size_b"), F.col("label").alias("label_b")))
-        fits = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-        pairs = (buckets.join(hubs, "key").where(fits & (F.col("label") != F.col("label_b")))
-                 .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        pairs = keep(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        found = keep(confirmed_links(docs, pairs, words, percent))
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        buckets = buckets.join(hubs.select("key", F.col("b").alias("a")), ["key", "a"], "left_anti")
-        if labels is None or not found.isEmpty():
-            labels = connected_components(links)
-            buckets = buckets.drop("label").join(labels.toDF("a", "label"), "a", "left").withColumn("label", F.coalesce("label", "a"))
+    buckets = keep(_shared_buckets(classes, percent))
+    # One order for all buckets, so that those with members in common choose the same hub.
+    hubs = buckets.groupBy("key").agg(F.min(F.struct(F.xxhash64("a"), F.col("a").alias("b"), F.col("size_a").alias("size_b"))).alias("hub"))
+    fits = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    pair = [F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")]
+    pairs = keep(buckets.join(hubs.select("key", "hub.b", "hub.size_b"), "key").where(fits & (F.col("a") != F.col("b"))).select(*pair).distinct())
+    links = keep(confirmed_links(docs, pairs, words, percent))
+    buckets = _unconnected(buckets, links)
+    large = buckets.where(F.col("members") > LARGE_BUCKET)
+    small = buckets.where(F.col("members") <= LARGE_BUCKET).select("key", "a", "size_a", "label")
+    left = small.join(small.toDF("key", "b", "size_b", "label_b"), "key").where(fits & (F.col("a") > F.col("b")) & (F.col("label") != F.col("label_b")))
+    more = keep(confirmed_links(docs, keep(left.select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")), words, percent))
+    if not large.isEmpty():
+        more = more.unionByName(keep(_block_links(docs, large, words, percent)))
+    return connected_components(links.unionByName(more))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -113,7 +152,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     (size of the set), ``component_id`` (smallest id reachable over links) and
     ``kept`` (whether that is the row's own id).  Documents with fewer words are
     one shingle.  Null texts and texts without words have size 0 and no links; a
-    row without an id is kept and has no component.  Documents with equal sets
+    row without an id is kept and has no component.  Rows that share an id but not
+    their text get the component of their own text.  Documents with equal sets
     are one class, which costs one row wherever documents are compared.
     """
     judged = annotate(docs, lambda texts: sketch_texts(texts, words),
@@ -132,5 +172,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents, with all their columns, without all but the first of each group; equal rows stay once."""
-    others = near_duplicates(docs, words, percent).where("not kept").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, F.col("doc_id") == F.col("_other"), "left_anti").dropDuplicates(["doc_id", "text"])
+    other = "_" * (1 + max(map(len, docs.columns)))  # longer than any column's name
+    others = near_duplicates(docs, words, percent).where("not kept").select(F.col("doc_id").alias(other)).distinct()
+    return docs.join(others, F.col("doc_id") == F.col(other), "left_anti").dropDuplicates(["doc_id", "text"])

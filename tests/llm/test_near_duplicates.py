@@ -58,9 +58,22 @@ def test_links_beside_a_large_group_in_the_same_bucket(spark):
     assert {r.vertex: r.component for r in found} == {i: 0 if i < 60 else i - i % 2 for i in range(72)}
 
 
+@pytest.mark.parametrize("block", [12, 1000])
+def test_many_half_similar_documents(spark, monkeypatch, block):
+    """A passage that all share leaves them just below, at or above the least similarity, so few are connected."""
+    monkeypatch.setattr("kairos.llm.near_duplicates.LARGE_BUCKET", 10)
+    monkeypatch.setattr("kairos.llm.near_duplicates.BLOCK_DOCS", block)
+    pick, passage = random.Random(8), prose(60, 1)
+    texts = [f"{passage} {' '.join(f'own{i}w{k}' for k in range(pick.randrange(3, 40)))}" for i in range(70)]
+    texts += [text + " more" for text in texts[::9]] + copies(4)
+    docs = documents(spark, texts)
+    found = near_duplicates(docs, words=2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected(list(enumerate(texts)), 2)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(60, 1)
-    docs = documents(spark, [text, text, prose(60, 2), None, None])
+    docs = documents(spark, [text, text, prose(60, 2), None, None]).withColumnRenamed("result", "_other")
     left = drop_near_duplicates(docs.unionByName(docs))
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.collect()) == [0, 2, 3, 4]
