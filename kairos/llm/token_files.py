@@ -13,11 +13,11 @@ import itertools
 import json
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
@@ -27,11 +27,12 @@ from kairos.llm.text import blocks, text_bytes
 END_ID = 0
 # Tokens after which a block is closed; a longer document makes a block of its own.
 BLOCK_TOKENS = 1 << 20
-# Bytes of text whose distinct pieces are encoded together, and pieces given to the tokenizer at once.
-TEXT_BYTES = 8 << 20
-PIECES = 10_000
-# Pieces remembered from earlier blocks, and the characters each may have: about 100 MB in all.
-MOST_KNOWN, MOST_CHARS = 400_000, 24
+# Bytes of text whose distinct pieces are encoded together.
+TEXT_BYTES = 4 << 20
+# Strings given to the tokenizer at once, and pieces joined in each.
+STRINGS, JOINED = 400, 50
+# Pieces remembered from earlier blocks of a task, and the characters each may have: about 40 MB in all.
+MOST_KNOWN, MOST_CHARS = 150_000, 24
 _BYTES = np.arange(256)
 _SPACE = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
 _ALPHANUMERIC = ((_BYTES >= 0x30) & (_BYTES <= 0x39)) | ((_BYTES | 0x20) >= 0x61) & ((_BYTES | 0x20) <= 0x7A)
@@ -76,7 +77,7 @@ class Encoder:
     every single space, line break or punctuation mark behind a word, so texts
     are cut there, and the pieces' ids joined are those of the whole text.  With
     any other kind of tokenizer the pieces are whole texts.  A bounded number of
-    short pieces is remembered from one block to the next.
+    short pieces is remembered from one block to the next, until ``forget``.
     """
 
     def __init__(self, definition: str) -> None:
@@ -87,6 +88,12 @@ class Encoder:
         self.in_pieces = (
             parts.get("normalizer") is None and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or set(t["content"]) & set(" \t\n\v\f\r,.;:!?") for t in special))
+        # Byte-level tokens have a character for each byte; special tokens stand as they are.
+        special_bytes = {t["content"]: len(t["content"].encode()) for t in special}
+        vocabulary = self.tokenizer.get_vocab()
+        self.widths = np.zeros(1 + max(vocabulary.values(), default=0), np.int64)
+        for token, i in vocabulary.items():
+            self.widths[i] = special_bytes.get(token, len(token))
 
     def _cuts(self, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Where pieces begin, and the end; every text begins a piece."""
@@ -98,16 +105,38 @@ class Encoder:
             begins[1:-2] |= space | _PUNCTUATION[here] & _ALPHANUMERIC[before]
         return np.flatnonzero(begins)
 
-    def _coded(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece as 32-bit numbers."""
+    def forget(self) -> None:
+        self.known.clear()
+
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has."""
+        ids, sizes = [np.zeros(0, np.uint32)], []
+        for a in range(0, len(texts), STRINGS):
+            for found in self.tokenizer.encode_batch_fast(texts[a:a + STRINGS], add_special_tokens=False):
+                ids.append(np.array(found.ids, np.uint32))
+                sizes.append(len(ids[-1]))
+        return np.concatenate(ids), np.array(sizes, np.int64)
+
+    def _coded(self, pieces: list[str], sizes: np.ndarray) -> list[bytes]:
+        """The ids of each piece as 32-bit numbers; ``sizes`` are the pieces' bytes."""
         coded = list(map(self.known.get, pieces))
-        new = [i for i, ids in enumerate(coded) if ids is None]
-        for a in range(0, len(new), PIECES):
-            own = new[a:a + PIECES]
-            for i, found in zip(own, self.tokenizer.encode_batch_fast([pieces[i] for i in own], add_special_tokens=False)):
-                coded[i] = array("I", found.ids).tobytes()
+        new = np.array([i for i, ids in enumerate(coded) if ids is None], np.int64)
+        # A token begins at a space before a visible character whatever stands before it, so such pieces can be encoded joined.
+        spaced = np.array([self.in_pieces and pieces[i][:1] == " " and not pieces[i][1:2].isspace() and len(pieces[i]) > 1 for i in new], bool)
+        for own, joined in ((new[~spaced], 1), (new[spaced], JOINED)):
+            ids, n = self._ids(["".join(pieces[i] for i in own[a:a + joined]) for a in range(0, len(own), joined)])
+            if joined > 1:
+                reached, wanted = np.cumsum(self.widths[ids]), np.cumsum(sizes[own])
+                ends = np.searchsorted(reached, wanted) + 1
+                if not np.array_equal(reached[ends - 1], wanted):
+                    raise ValueError("the tokenizer joins words, so its texts can't be encoded in pieces")
+            else:
+                ends = np.cumsum(n)
+            raw, begin = ids.tobytes(), 0
+            for i, end in zip(own.tolist(), (4 * ends).tolist()):
+                coded[i], begin = raw[begin:end], end
         room = MOST_KNOWN - len(self.known)
-        self.known.update(itertools.islice(((pieces[i], coded[i]) for i in new if len(pieces[i]) <= MOST_CHARS), room))
+        self.known.update(itertools.islice(((pieces[i], coded[i]) for i in new.tolist() if len(pieces[i]) <= MOST_CHARS), room))
         return coded
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +144,7 @@ class Encoder:
         data, rows = text_bytes(texts)
         cuts = self._cuts(data, rows)
         pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
-        coded = self._coded(pieces.dictionary.to_pylist())
+        coded = self._coded(pieces.dictionary.to_pylist(), pc.binary_length(pieces.dictionary).to_numpy())
         first = np.cumsum([0, *map(len, coded)]) // 4
         found = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.uint32))).take(pieces.indices)
         ends = found.offsets.to_numpy()[np.searchsorted(cuts, rows)].astype(np.int64)
@@ -169,6 +198,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
                 number, size, doc_ids, ids, sizes = number + 1, 0, [], [], []
         if doc_ids:
             yield _block(shard, number, doc_ids, ids, sizes)
+        encoder.forget()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, BLOCK_SCHEMA).write.parquet(path)
