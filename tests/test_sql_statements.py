@@ -14,10 +14,10 @@ import pandas as pd
 import pytest
 
 from kairos.plans import calendars, groups, lookups, privacy, scheduling, single, stores
-from kairos.streaming import requests as request_streams
+from kairos.streaming import requests as request_streams, statuses
 
 SQL_DIR = os.path.join(os.path.dirname(scheduling.__file__), "sql")
-TABLES = ["calendar_entries", "meeting_requests", "bookings", "group_requests", "column_labels"]
+TABLES = ["calendar_entries", "meeting_requests", "bookings", "group_requests", "column_labels", "cancellations"]
 
 JOBS = {
     "free_slots": scheduling.free_slots,
@@ -75,6 +75,7 @@ JOBS = {
     "request_stream_free_slots": request_streams.request_stream_free_slots,
     "request_stream_bookings": request_streams.request_stream_bookings,
     "group_stream_best_slot": request_streams.group_stream_best_slot,
+    "booking_status_stream": statuses.booking_status_stream,
 }
 
 
