@@ -9,7 +9,7 @@ part of the block, so each block can be read alone.
 
 from __future__ import annotations
 
-import itertools
+import functools
 import json
 import os
 import zlib
@@ -28,11 +28,9 @@ END_ID = 0
 # Tokens after which a block is closed; a longer document makes a block of its own.
 BLOCK_TOKENS = 1 << 20
 # Bytes of text whose distinct pieces are encoded together.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 16 << 20
 # Strings given to the tokenizer at once, and pieces joined in each.
 STRINGS, JOINED = 400, 50
-# Pieces remembered from earlier blocks of a task, and the characters each may have: about 40 MB in all.
-MOST_KNOWN, MOST_CHARS = 150_000, 24
 _BYTES = np.arange(256)
 _SPACE = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
 _ALPHANUMERIC = ((_BYTES >= 0x30) & (_BYTES <= 0x39)) | ((_BYTES | 0x20) >= 0x61) & ((_BYTES | 0x20) <= 0x7A)
@@ -76,13 +74,12 @@ class Encoder:
     Byte-level tokenizers with the usual split pattern begin a new token at
     every single space, line break or punctuation mark behind a word, so texts
     are cut there, and the pieces' ids joined are those of the whole text.  With
-    any other kind of tokenizer the pieces are whole texts.  A bounded number of
-    short pieces is remembered from one block to the next, until ``forget``.
+    any other kind of tokenizer the pieces are whole texts.  Nothing is kept from
+    one block to the next.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
         parts = json.loads(definition)
         split, special = parts.get("pre_tokenizer") or {}, parts.get("added_tokens") or []
         self.in_pieces = (
@@ -105,9 +102,6 @@ class Encoder:
             begins[1:-2] |= space | _PUNCTUATION[here] & _ALPHANUMERIC[before]
         return np.flatnonzero(begins)
 
-    def forget(self) -> None:
-        self.known.clear()
-
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each has."""
         ids, sizes = [np.zeros(0, np.uint32)], []
@@ -117,41 +111,41 @@ class Encoder:
                 sizes.append(len(ids[-1]))
         return np.concatenate(ids), np.array(sizes, np.int64)
 
-    def _coded(self, pieces: list[str], sizes: np.ndarray) -> list[bytes]:
-        """The ids of each piece as 32-bit numbers; ``sizes`` are the pieces' bytes."""
-        coded = list(map(self.known.get, pieces))
-        new = np.array([i for i, ids in enumerate(coded) if ids is None], np.int64)
+    def _encoded(self, pieces: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """The ids of all pieces, in an order of their own, and the place of each piece in it."""
+        data, begin = text_bytes(pieces)
+        size = np.diff(begin)
         # A token begins at a space before a visible character whatever stands before it, so such pieces can be encoded joined.
-        spaced = np.array([self.in_pieces and pieces[i][:1] == " " and not pieces[i][1:2].isspace() and len(pieces[i]) > 1 for i in new], bool)
-        for own, joined in ((new[~spaced], 1), (new[spaced], JOINED)):
-            ids, n = self._ids(["".join(pieces[i] for i in own[a:a + joined]) for a in range(0, len(own), joined)])
-            if joined > 1:
-                reached, wanted = np.cumsum(self.widths[ids]), np.cumsum(sizes[own])
-                ends = np.searchsorted(reached, wanted) + 1
-                if not np.array_equal(reached[ends - 1], wanted):
-                    raise ValueError("the tokenizer joins words, so its texts can't be encoded in pieces")
-            else:
-                ends = np.cumsum(n)
-            raw, begin = ids.tobytes(), 0
-            for i, end in zip(own.tolist(), (4 * ends).tolist()):
-                coded[i], begin = raw[begin:end], end
-        room = MOST_KNOWN - len(self.known)
-        self.known.update(itertools.islice(((pieces[i], coded[i]) for i in new.tolist() if len(pieces[i]) <= MOST_CHARS), room))
-        return coded
+        spaced = (size > 1) & (data[begin[:-1]] == 0x20) & _VISIBLE[data[np.minimum(begin[:-1] + 1, len(data) - 1)]] & self.in_pieces
+        alone, joined = np.flatnonzero(~spaced), np.flatnonzero(spaced)
+        ids, counts = self._ids(pieces.take(pa.array(alone)).to_pylist())
+        data, begin = text_bytes(pieces.take(pa.array(joined)))
+        groups = np.append(begin[:-1:JOINED], begin[-1])
+        more, _ = self._ids(pa.LargeStringArray.from_buffers(len(groups) - 1, pa.py_buffer(groups), pa.py_buffer(data)).to_pylist())
+        reached = np.cumsum(self.widths[more])
+        ends = np.searchsorted(reached, begin[1:]) + 1
+        if not np.array_equal(reached[ends - 1], begin[1:]):
+            raise ValueError("the tokenizer joins words, so its texts can't be encoded in pieces")
+        place = np.empty(len(size), np.int32)
+        place[np.concatenate([alone, joined])] = np.arange(len(size))
+        first = np.concatenate([[0], np.cumsum(counts), len(ids) + ends])
+        return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(np.concatenate([ids, more]))), place
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``END_ID``, and the number of ids of each text."""
         data, rows = text_bytes(texts)
         cuts = self._cuts(data, rows)
         pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
-        coded = self._coded(pieces.dictionary.to_pylist(), pc.binary_length(pieces.dictionary).to_numpy())
-        first = np.cumsum([0, *map(len, coded)]) // 4
-        found = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.uint32))).take(pieces.indices)
+        ids, place = self._encoded(pieces.dictionary)
+        found = ids.take(pa.array(place[pieces.indices.to_numpy()]))
         ends = found.offsets.to_numpy()[np.searchsorted(cuts, rows)].astype(np.int64)
         return np.insert(found.flatten().to_numpy(), ends[1:], END_ID), np.diff(ends) + 1
 
 
-_encoders: dict[int, Encoder] = {}
+@functools.lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> Encoder:
+    """The encoder that all tasks of a Python worker use."""
+    return Encoder(definition)
 
 
 def _block(shard: int, number: int, doc_ids: list[int | None], ids: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
@@ -179,13 +173,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
-    key = zlib.crc32(definition.value.encode())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-        if key not in _encoders:
-            _encoders[key] = Encoder(definition.value)
-        encoder, shard, number, size = _encoders[key], TaskContext.get().partitionId(), 0, 0
+        encoder, shard, number, size = shared_encoder(definition.value), TaskContext.get().partitionId(), 0, 0
         doc_ids, ids, sizes = [], [], []
         for batch in blocks(batches, limit=TEXT_BYTES):
             own, lengths = encoder.encode(batch.column("text"))
@@ -198,7 +189,6 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
                 number, size, doc_ids, ids, sizes = number + 1, 0, [], [], []
         if doc_ids:
             yield _block(shard, number, doc_ids, ids, sizes)
-        encoder.forget()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, BLOCK_SCHEMA).write.parquet(path)

@@ -74,9 +74,8 @@ def test_pieces_have_the_ids_of_whole_texts(name):
     assert [ids[a:b].tolist() for a, b in zip(ends - sizes, ends)] == plain
 
 
-def test_memory_stays_level_over_many_blocks(monkeypatch):
-    """Of made-up words that never come again, some behind two spaces, no more than a fixed number is kept."""
-    monkeypatch.setattr("kairos.llm.token_files.MOST_KNOWN", 5000)
+def test_memory_stays_level_over_many_blocks():
+    """Of made-up words that never come again, some behind two spaces, none is kept."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         encoder = Encoder(f.read())
 
