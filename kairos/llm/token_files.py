@@ -9,7 +9,6 @@ part of the block, so each block can be read alone.
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import zlib
@@ -142,12 +141,6 @@ class Encoder:
         return np.insert(found.flatten().to_numpy(), ends[1:], END_ID), np.diff(ends) + 1
 
 
-@functools.lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> Encoder:
-    """The encoder that all tasks of a Python worker use."""
-    return Encoder(definition)
-
-
 def _block(shard: int, number: int, doc_ids: list[int | None], ids: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
     values = np.concatenate(ids)
     count = np.bincount(values)
@@ -176,7 +169,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-        encoder, shard, number, size = shared_encoder(definition.value), TaskContext.get().partitionId(), 0, 0
+        encoder, shard, number, size = Encoder(definition.value), TaskContext.get().partitionId(), 0, 0
         doc_ids, ids, sizes = [], [], []
         for batch in blocks(batches, limit=TEXT_BYTES):
             own, lengths = encoder.encode(batch.column("text"))
