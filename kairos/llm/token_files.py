@@ -47,7 +47,7 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     """Code numbers below 2**32 as control bytes and data bytes."""
     values = values.astype("<u4")
-    length = 1 + (values > 0xFF) + (values > 0xFFFF) + (values > 0xFFFFFF)
+    length = np.uint8(1) + (values > 0xFF) + (values > 0xFFFF) + (values > 0xFFFFFF)
     codes = np.zeros(-(-len(values) // 4) * 4, np.uint8)
     codes[:len(values)] = length - 1
     control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
@@ -182,6 +182,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
                 number, size, doc_ids, ids, sizes = number + 1, 0, [], [], []
         if doc_ids:
             yield _block(shard, number, doc_ids, ids, sizes)
+        pa.default_memory_pool().release_unused()  # the Python worker lives on for tasks of other jobs
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, BLOCK_SCHEMA).write.parquet(path)
