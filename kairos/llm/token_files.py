@@ -27,7 +27,7 @@ END_ID = 0
 # Tokens after which a block is closed; a longer document makes a block of its own.
 BLOCK_TOKENS = 1 << 20
 # Bytes of text whose distinct pieces are encoded together.
-TEXT_BYTES = 16 << 20
+TEXT_BYTES = 8 << 20
 # Strings given to the tokenizer at once, and pieces joined in each.
 STRINGS, JOINED = 400, 50
 _BYTES = np.arange(256)
@@ -171,6 +171,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         encoder, shard, number, size = Encoder(definition.value), TaskContext.get().partitionId(), 0, 0
         doc_ids, ids, sizes = [], [], []
+        pool = pa.default_memory_pool()
+        pool.release_unused()  # Python workers live on between jobs, with the memory that earlier ones took
         for batch in blocks(batches, limit=TEXT_BYTES):
             own, lengths = encoder.encode(batch.column("text"))
             doc_ids += batch.column("doc_id").to_pylist()
@@ -182,7 +184,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
                 number, size, doc_ids, ids, sizes = number + 1, 0, [], [], []
         if doc_ids:
             yield _block(shard, number, doc_ids, ids, sizes)
-        pa.default_memory_pool().release_unused()  # the Python worker lives on for tasks of other jobs
+        pool.release_unused()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, BLOCK_SCHEMA).write.parquet(path)
