@@ -27,7 +27,7 @@ END_ID = 0
 # Tokens after which a block is closed; a longer document makes a block of its own.
 BLOCK_TOKENS = 1 << 20
 # Bytes of text whose distinct pieces are encoded together.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 12 << 20
 # Strings given to the tokenizer at once, and pieces joined in each.
 STRINGS, JOINED = 400, 50
 _BYTES = np.arange(256)
