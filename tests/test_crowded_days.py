@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from kairos.operators.requests import distinct_requests, pair_invitees
 from kairos.plans import lookups
@@ -33,3 +34,14 @@ def test_each_pair_once_however_a_day_is_dealt(spark, folder, monkeypatch, most)
     monkeypatch.setattr(lookups, "PAIRS_PER_PART", most)
     rows = lookups.request_busy_entries(spark, folder).collect()
     assert sorted((r.request_id, r.entry_id) for r in rows) == PAIRS
+
+
+def test_blocked_slots_are_found_once_for_all_requests(spark, folder, monkeypatch):
+    monkeypatch.setattr(lookups, "PAIRS_PER_PART", 7)
+    found = lookups.slot_conflicts(spark, folder)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    last, before = [line for line in plan.split("\n") if "Generate " in line][:2]
+    assert "inline(" in last and "explode(" in before
+    rows = found.select("request_id", F.date_format("slot_start", "HH:mm").alias("at"), "entry_id").collect()
+    hours = [(r, f"{9 + e}:{m}", e) for r in range(1, 6) for e in range(1, 7) for m in ("00", "30")]
+    assert sorted(map(tuple, rows)) == sorted([*hours, (1, "10:00", 7)])
