@@ -22,16 +22,16 @@ def canonical_name_value(name: str | None) -> str | None:
 def canonical_name(names: pd.Series) -> pd.Series:
     """Vectorised :func:`canonical_name_value`.
 
-    Spark has no built-in Unicode normalisation, so this runs in Python;
-    callers apply it to distinct spellings only, never to every row.
+    Spark has no built-in Unicode normalisation, so this runs in Python, on
+    the names alone.
     """
     return names.map(canonical_name_value)
 
 
 def with_canonical_names(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Replace the names in ``columns`` by their canonical form, worked out once per distinct spelling."""
-    for c in columns:
-        spellings = df.select(F.col(c).alias("_spelling")).distinct().where(F.col("_spelling").isNotNull())
-        known = spellings.withColumn("_canonical", canonical_name("_spelling"))
-        df = df.join(known, F.col(c) == F.col("_spelling"), "left").withColumn(c, F.col("_canonical")).drop("_spelling", "_canonical")
-    return df
+    """Replace the names in ``columns`` by their canonical form.
+
+    Rows stay where they are: a join with the distinct spellings would bring
+    all entries of a shared account, with their texts, into one task.
+    """
+    return df.withColumns({c: canonical_name(F.col(c)) for c in columns})

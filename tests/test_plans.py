@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from kairos.plans import groups, lookups, scheduling
+from kairos.plans import calendars, groups, lookups, scheduling
 
 
 def _plan(df) -> str:
@@ -35,3 +35,9 @@ def test_search_reads_no_confidential_column(spark, folder):
 def test_day_filter_is_a_range(spark, folder):
     plan = _plan(lookups.day_entries(spark, folder, "2024-01-15"))
     assert "start_time" in plan and "NestedLoopJoin" not in plan
+
+
+def test_clean_calendar_moves_entries_by_event_only(spark, folder):
+    # Moved by owner, all entries of a shared account would meet in one task.
+    plan = _plan(calendars.clean_calendar(spark, folder))
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
