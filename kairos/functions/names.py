@@ -33,5 +33,10 @@ def with_canonical_names(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
     Rows stay where they are: a join with the distinct spellings would bring
     all entries of a shared account, with their texts, into one task.
+
+    Only a null name has a null canonical form. Stated so that Spark knows it, a
+    later test for null reads the stored name instead of normalising every name twice.
     """
-    return df.withColumns({c: canonical_name(F.col(c)) for c in columns})
+    return df.withColumns({
+        c: F.when(F.col(c).isNotNull(), F.coalesce(canonical_name(F.col(c)), F.lit(""))) for c in columns
+    })
