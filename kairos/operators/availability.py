free_slots_strict: move only entries that run past midnight to later days

Symptom: The strict search shuffles more than three times what it reads.
Evidence: 201 MB shuffled over 0.06 GB. Every entry's day was sent through the lookup of earlier days, though most entries end on the day they start, and each person's unreadable times were summed up from one row per person and day.
Fix: Entries that end on their own day are left out before the shuffle, and so are wanted days that nothing reaches into. Unreadable times are summed up per person straight from the entries.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 743 -> 650 s, shuffle 2.16 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 3373 -> 2707 s, shuffle 13.45 -> 8.31 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.71 GB, longest task 46 -> 48 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 680 -> 577 s, shuffle 1.92 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 413 MB.

@@ -131,6 +131,9 @@ def day_masks(days: DataFrame) -> DataFrame:
 def person_flags(days: DataFrame) -> DataFrame:
     """One row per person name that owns at least one entry.
 
+    ``days`` holds rows of :func:`calendar_days`, or ``user_name, day, bad_end`` of
+    single entries (repeats don't matter).
+
     ``bad_start`` is true when any of the person's entries, on any date, has
     an unreadable start; ``first_bad_end_day`` is the earliest start day of an
     entry with a readable start and an unreadable end.
@@ -144,11 +147,12 @@ def person_flags(days: DataFrame) -> DataFrame:
 def carried_reach(calendar: DataFrame, wanted: DataFrame) -> DataFrame:
     """Latest reach of entries that began before each wanted (user_name, day).
 
-    ``wanted`` holds distinct ``user_name, day`` pairs.  For each, returns
-    ``carry_us``: ``max(start, end)`` over the person's entries that start on an
-    earlier day, in microseconds from that day's midnight (null when there is
-    none).  Such an entry started before every slot of the day, so it blocks
-    exactly the slots that start before its reach.
+    ``wanted`` holds distinct ``user_name, day`` pairs.  For those that an entry of
+    an earlier day reaches into, returns ``carry_us``: the latest end of such an
+    entry, in microseconds from the wanted day's midnight.  The entry started
+    before every slot of the day, so it blocks exactly the slots that start before
+    its end.  Entries that end on the day they start reach no later one, so only
+    the others are moved.
 
     This is an as-of lookup done with one window per person over distinct
     days only (entry days and wanted days), so its size is bounded by the
@@ -156,9 +160,9 @@ def carried_reach(calendar: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     reach = (
         entry_spans(calendar)
-        .where(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())
+        .where(F.to_date("end_ts") > F.col("day"))
         .groupBy("user_name", "day")
-        .agg(F.max(F.greatest("start_ts", "end_ts")).alias("reach"))
+        .agg(F.max("end_ts").alias("reach"))
     )
     both = reach.select("user_name", "day", "reach", F.lit(False).alias("is_wanted")).unionByName(
         wanted.select("user_name", "day", F.lit(None).cast("timestamp_ntz").alias("reach"),
@@ -170,7 +174,7 @@ def carried_reach(calendar: DataFrame, wanted: DataFrame) -> DataFrame:
     )
     carried = both.withColumn("carried", F.max("reach").over(before))
     return (
-        carried.where(F.col("is_wanted"))
+        carried.where(F.col("is_wanted") & (F.col("carried") > day_start("day")))
         .select("user_name", "day", micros_between(F.col("day"), F.col("carried")).alias("carry_us"))
     )
 
@@ -207,7 +211,13 @@ def invitee_status(
     """
     days = days if days is not None else calendar_days(calendar, grid)
     masks = day_masks(days)
-    flags = person_flags(days)
+    if include_overnight:
+        # Unreadable ends of any day count here. Straight from the entries, a task sends
+        # one row per person instead of one per person and day.
+        entries = entry_spans(calendar)
+        flags = person_flags(entries.withColumn("bad_end", F.col("day").isNotNull() & F.col("end_ts").isNull()))
+    else:
+        flags = person_flags(days)
     joined = invitees.join(masks, ["user_name", "day"], "left").join(flags, ["user_name"], "left")
     mask = F.coalesce(F.col("mask"), F.lit(0).cast("long"))
     bad = F.coalesce(F.col("bad_start"), F.lit(False)) | F.coalesce(F.col("bad_end"), F.lit(False))
