@@ -49,7 +49,8 @@ def titled(requests: DataFrame) -> DataFrame:
 
 
 def number_consecutively(
-    df: DataFrame, order_col: str, base: Column, id_col: str = "id", materialize: bool = True
+    df: DataFrame, order_col: str, base: Column, id_col: str = "id", materialize: bool = True,
+    move_rows: bool = True,
 ) -> DataFrame:
     """Give rows ids ``base + 1, base + 2, ...`` in ``order_col`` order, distributed.
 
@@ -63,10 +64,20 @@ def number_consecutively(
     ``order_col`` must be unique.  With ``materialize`` the numbered rows are
     checkpointed to the session's checkpoint folder, so a lost executor
     cannot renumber rows between the counting and the use.
+
+    With ``move_rows`` off the rows are checkpointed where they are, only
+    ``order_col`` is range-partitioned, and the ids are joined to the rows.  That
+    moves less when users of the result seldom read the rows' wide columns, and
+    is no gain when they always do.
     """
     low_bits = (1 << 33) - 1
+    keys = df
+    if not move_rows:
+        shared_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
+        keys = df.select(order_col)
     ranged = (
-        df.repartitionByRange(order_col)
+        keys.repartitionByRange(order_col)
         .sortWithinPartitions(order_col)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
@@ -80,9 +91,13 @@ def number_consecutively(
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     numbered = ranged.join(F.broadcast(offsets), ["_part"])
-    return numbered.withColumn(id_col, base + F.col("_offset") + F.col("_pos") + 1).drop(
+    numbered = numbered.withColumn(id_col, base + F.col("_offset") + F.col("_pos") + 1).drop(
         "_part", "_pos", "_offset"
     )
+    if move_rows:
+        return numbered
+    ids = numbered.withColumnRenamed(order_col, "_key")
+    return df.join(ids, F.col(order_col).eqNullSafe(F.col("_key"))).drop("_key")
 
 
 def book_rows(evaluated: DataFrame, grid: SlotGrid = DEFAULT_GRID) -> DataFrame:

@@ -106,7 +106,8 @@ def follow_on_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def guarded_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Labelled booking rows and their violations against the bookings policy."""
-    booked = book_requested_slots(spark, tables_dir)
+    # Misfits are found from labels alone; names and texts are read only for rows that fit.
+    booked = book_requested_slots(spark, tables_dir, move_rows=False)
     moved = follow_on_labelled(spark, tables_dir, booked)
     rows = booked.drop("start_time", "end_time").join(moved, ["request_id"])
     value_labels = {
@@ -115,7 +116,9 @@ def guarded_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
         "start_time": "time_label", "end_time": "time_label",
     }
     targets = table_labels(spark, tables_dir, "bookings")
-    return rows, violations(rows, "request_id", value_labels, targets)
+    # The labels are all in moved: the other values needn't be joined to it to find misfits.
+    labelled = moved.where(F.col("request_id").isNotNull())
+    return rows, violations(labelled, "request_id", value_labels, targets)
 
 
 def guarded_booking_append(spark: SparkSession, tables_dir: str) -> DataFrame:

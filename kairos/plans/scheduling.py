@@ -219,12 +219,14 @@ def book_requested_slots(
     options: SearchOptions = DEFAULT_OPTIONS,
     materialize: bool = True,
     source: Source | None = None,
+    move_rows: bool = True,
 ) -> DataFrame:
     """New booking rows for every request that passes all checks.
 
     Each gets the chosen free slot, the title and description the scheduler
     builds, and id ``M + k``: ``M`` is the highest existing booking id (0 if
     none), ``k`` ranks the booked requests by ``request_id`` from 1.
+    ``move_rows`` is that of :func:`number_consecutively`.
     Columns: ``request_id`` and the seven booking columns.
     """
     outcomes = request_outcomes(spark, tables_dir, options, source).where(F.col("reason").isNull())
@@ -232,7 +234,7 @@ def book_requested_slots(
         "request_id", "player1", "player2", "name", "description", "start_time", "end_time"
     )
     base = highest_id_value(raw_table(spark, tables_dir, "bookings", source))
-    numbered = number_consecutively(rows, "request_id", base, materialize=materialize)
+    numbered = number_consecutively(rows, "request_id", base, materialize=materialize, move_rows=move_rows)
     return numbered.select("request_id", *BOOKING_COLUMNS)
 
 
